@@ -82,15 +82,16 @@ def lookup_join(
     how: str = "left",
     *,
     null_safe: bool = False,
-    hot: dict | None = None,
+    hot: dict | str | None = "auto",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join ``big`` to ``small`` (unique per key) on ``big_key = small_key``.
 
     ``small``'s key column is kept only when its name differs from
     ``big_key``.  With ``null_safe`` NULL keys match each other.  ``hot`` is
-    the result of :func:`hot_key_buckets`; it is used only when ``small``
-    is too large to broadcast.
+    the result of :func:`hot_key_buckets`, ``"auto"`` to compute it from
+    ``big``, or None; it is used only when ``small`` is too large to
+    broadcast.
     """
     same_name = big_key == small_key
     right = small.withColumnRenamed(small_key, "_lk") if same_name else small
@@ -105,15 +106,27 @@ def lookup_join(
     if broadcast_max_rows and row_count_at_most(small, broadcast_max_rows):
         right = F.broadcast(right)
         joined = big.join(right, cond(big, right), how)
-    elif hot:
-        nb = _salt_bucket_expr(F.col(big_key), hot)
-        left = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), nb))
-        rnb = _salt_bucket_expr(F.col(rkey), hot)
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), rnb - 1)))
-        joined = left.join(right, cond(left, right, [left["_salt"] == right["_salt"]]), how)
-        joined = joined.drop(left["_salt"]).drop(right["_salt"])
     else:
-        joined = big.join(right, cond(big, right), how)
+        if hot == "auto":
+            hot = hot_key_buckets(big.select(big_key), big_key)
+        if hot:
+            joined = _salted_join(big, right, big_key, rkey, how, hot, cond)
+        else:
+            joined = big.join(right, cond(big, right), how)
     if same_name and how not in ("left_semi", "left_anti", "semi", "anti"):
         joined = joined.drop("_lk")
     return joined
+
+
+def _salted_join(big: DataFrame, right: DataFrame, big_key: str, rkey: str, how: str, hot: dict, cond) -> DataFrame:
+    """Spread each hot key over its salt buckets; copy only its dimension row.
+
+    The salt of a fact row is a hash of the whole row, so it is the same on
+    every task retry.
+    """
+    nb = _salt_bucket_expr(F.col(big_key), hot)
+    left = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), nb))
+    rnb = _salt_bucket_expr(F.col(rkey), hot)
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), rnb - 1)))
+    joined = left.join(right, cond(left, right, [left["_salt"] == right["_salt"]]), how)
+    return joined.drop(left["_salt"]).drop(right["_salt"])

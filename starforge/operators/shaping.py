@@ -88,7 +88,7 @@ def denormalize_orders(current: dict[str, DataFrame], hot_products: dict | None
     lines = current["order_details"].select("order_id", "product_id", "unit_price", "quantity", "discount")
     wide = orders.join(lines, "order_id", "left")
     shippers = current["shippers"].select("shipper_id")
-    wide = lookup_join(wide, shippers, "ship_via", "shipper_id", "left")
+    wide = lookup_join(wide, shippers, "ship_via", "shipper_id", "left", hot=None)
     products = current["products"].select(
         "product_id",
         F.col("supplier_id"),

@@ -65,7 +65,7 @@ def assign_surrogates(
         .join(F.broadcast(offsets), "_part", "left")
         .withColumn(
             surrogate_key,
-            (base + F.col("_offset") + F.bitwise_and(F.col("_row_tag"), F.lit(_POSITION_MASK)) + 1).cast("bigint"),
+            (base + F.col("_offset") + F.col("_row_tag").bitwiseAND(F.lit(_POSITION_MASK)) + 1).cast("bigint"),
         )
         .drop("_part", "_offset", "_row_tag")
     )
