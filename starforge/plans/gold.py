@@ -235,7 +235,7 @@ class Gold:
             out[dim.name] = self.store.read(dim.name)
         return out
 
-    def load_fact(self, silver_fact: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    def load_fact(self, silver_fact: DataFrame, run_ts: dt.datetime, touched: DataFrame | None = None) -> DataFrame:
         """Resolve keys against the stored dimensions and load by order date.
 
         Rows that resolve nowhere are written to the rejects folder so they
@@ -246,7 +246,7 @@ class Gold:
             raise RuntimeError("dimensions must be loaded before the fact")
         keyed = facts.resolve_keys(silver_fact, dims, self.model)
         batch = facts.stamp_load_time(keyed, run_ts, self.model.fact.load_time_column)
-        self.fact_store.load(batch)
+        self.fact_store.load(batch, touched)
         return batch
 
     def write_rejects(self, silver_fact: DataFrame, known: dict[str, DataFrame]) -> None:

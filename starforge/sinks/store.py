@@ -105,26 +105,35 @@ class TableStore:
 class FactStore:
     """A fact table partitioned by one date column, replaced date by date.
 
-    The table lives at ``<store root>/<table>`` and is registered in the
-    store's manifest after its first load, so existence checks never list
-    the (large) table folder.
+    The table lives in version folders ``<store root>/<table>/v=<n>`` and is
+    registered in the store's manifest, so existence checks never list the
+    (large) table folder.  Replacing dates overwrites the touched date
+    folders of the current version in place.  Only when a touched date
+    ends up with no rows at all (an order moved away from it) is the fact
+    rewritten into a new version, because an in-place dynamic overwrite
+    cannot empty a date.
     """
 
     def __init__(self, store: TableStore, table: str, date_column: str, columns: list[str]):
         self.store = store
         self.spark = store.spark
         self.table = table
-        self.path = f"{store.root}/{table}"
         self.date_column = date_column
         self.columns = columns
 
+    @property
+    def path(self) -> str:
+        cur = self.store.current(self.table)
+        return cur[1] if cur else f"{self.store.root}/{self.table}/v=1"
+
     def exists(self) -> bool:
         return self.store.exists(self.table)
 
     def read(self) -> DataFrame | None:
-        if not self.exists():
+        cur = self.store.current(self.table)
+        if cur is None:
             return None
-        df = self.spark.read.parquet(self.path)
+        df = self.spark.read.parquet(cur[1])
         df = df.withColumn(self.date_column, F.col(self.date_column).cast("date"))
         return df.select(*self.columns)
 
@@ -139,28 +148,53 @@ class FactStore:
         # files and splits dates too large for one task.
         return df.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
 
-    def replace_dates(self, batch: DataFrame) -> None:
-        """Make each date the batch touches hold exactly the batch's rows.
-
-        Other dates keep their files.  The batch is staged first, then
-        written with dynamic partition overwrite, which replaces only the
-        folders of dates present in the staged rows.
+    def _vanished(self, batch: DataFrame, touched: DataFrame | None) -> bool:
+        if touched is None:
+            return False
+        c = self.date_column
+        dates = batch.select(F.col(c).alias("_d")).distinct()
+        gone = touched.select(F.col(c).alias("_t")).distinct()
+        gone = gone.join(dates, gone["_t"].eqNullSafe(dates["_d"]), "left_anti")
+        return not gone.isEmpty()
+
+    def replace_dates(self, batch: DataFrame, touched: DataFrame | None = None) -> None:
+        """Make each touched date hold exactly the batch's rows for it.
+
+        ``touched`` (a frame with the date column) defaults to the batch's
+        own dates.  Other dates keep their files.  The batch is staged
+        first, so the write never reads the table it overwrites.
         """
-        staged = self.stage(batch) if self.exists() else batch.select(*self.columns)
+        exists = self.exists()
+        staged = self.stage(batch) if exists else batch.select(*self.columns)
+        if exists and self._vanished(staged, touched):
+            self._rewrite(staged, touched)
+            return
         (
             self._partitioned(staged)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path)
         )
-        self.store.publish(self.table, self.path)
-
-    def load(self, batch: DataFrame) -> str:
+        if not exists:
+            self.store.publish(self.table, self.path, 1)
+
+    def _rewrite(self, staged: DataFrame, touched: DataFrame) -> None:
+        c = self.date_column
+        cur = self.store.current(self.table)
+        old = self.read()
+        t = touched.select(F.col(c).alias("_t")).distinct()
+        kept = old.join(t, old[c].eqNullSafe(t["_t"]), "left_anti")
+        version = cur[0] + 1
+        path = f"{self.store.root}/{self.table}/v={version}"
+        self._partitioned(kept.unionByName(staged.select(*self.columns))).mode("errorifexists").parquet(path)
+        self.store.publish(self.table, path, version)
+
+    def load(self, batch: DataFrame, touched: DataFrame | None = None) -> str:
         """Full load when the fact is absent, otherwise replace touched dates.
 
         Both are dynamic overwrites, so a load never removes dates it does
         not write, not even leftovers of an interrupted earlier load.
         """
         created = not self.exists()
-        self.replace_dates(batch)
+        self.replace_dates(batch, touched)
         return "created" if created else "replaced"
