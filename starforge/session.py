@@ -23,6 +23,12 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The fact is partitioned by order date (thousands of folders); list
+    # them with a bounded number of tasks instead of one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Let adaptive coalescing keep several writer tasks for small date
+    # partitions; large partitions are far above this floor anyway.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.ui.enabled": "false",
 }
 
