@@ -6,7 +6,7 @@ WITH rows AS (
 h AS (
   SELECT customer_id, min(snapshot_no) AS first_no,
          arg_max(struct_pack(company_name, contact_name, phone, fax), snapshot_no) AS last,
-         arg_min(city, snapshot_no) AS city
+         arg_min_null(city, snapshot_no) AS city
   FROM rows GROUP BY customer_id)
 SELECT customer_id, last.company_name, last.contact_name, last.phone, last.fax, city,
        row_number() OVER (ORDER BY first_no, customer_id ASC NULLS LAST) AS id_dim_clientes

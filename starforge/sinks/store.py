@@ -42,6 +42,11 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
+        # Published versions are immutable, so a version's frame (and its
+        # file listing) can be reused; the manifest view is refreshed on
+        # every publish from this store.
+        self._frames: dict[str, DataFrame] = {}
+        self._current: dict[str, tuple[int, str] | None] | None = None
 
     def _manifest(self) -> DataFrame | None:
         try:
@@ -51,24 +56,30 @@ class TableStore:
 
     def current(self, table: str) -> tuple[int, str] | None:
         """(version, path) of the latest published version, or None."""
-        manifest = self._manifest()
-        if manifest is None:
-            return None
-        row = (
-            manifest.filter(F.col("table_name") == table)
-            .orderBy(F.col("version").desc())
-            .select("version", "path")
-            .limit(1)
-            .collect()
-        )
-        return (int(row[0]["version"]), row[0]["path"]) if row else None
+        if self._current is None:
+            manifest = self._manifest()
+            latest = {}
+            if manifest is not None:
+                # One row per table: the manifest grows with publishes, not data.
+                rows = manifest.groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v")).collect()
+                latest = {r["table_name"]: (int(r["v"]["version"]), r["v"]["path"]) for r in rows}
+            self._current = latest
+        return self._current.get(table)
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
     def read(self, table: str) -> DataFrame | None:
         cur = self.current(table)
-        return None if cur is None else self.spark.read.parquet(cur[1])
+        if cur is None:
+            return None
+        if cur[1] not in self._frames:
+            self._frames[cur[1]] = self.spark.read.parquet(cur[1])
+        return self._frames[cur[1]]
+
+    def forget(self, path: str) -> None:
+        """Drop the cached frame of ``path`` after it was rewritten in place."""
+        self._frames.pop(path, None)
 
     def write(
         self,
@@ -99,6 +110,7 @@ class TableStore:
             [(table, version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _MANIFEST_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self._current = None
         return version
 
 
@@ -130,10 +142,9 @@ class FactStore:
         return self.store.exists(self.table)
 
     def read(self) -> DataFrame | None:
-        cur = self.store.current(self.table)
-        if cur is None:
+        df = self.store.read(self.table)
+        if df is None:
             return None
-        df = self.spark.read.parquet(cur[1])
         df = df.withColumn(self.date_column, F.col(self.date_column).cast("date"))
         return df.select(*self.columns)
 
@@ -169,14 +180,17 @@ class FactStore:
         if exists and self._vanished(staged, touched):
             self._rewrite(staged, touched)
             return
+        path = self.path
         (
             self._partitioned(staged)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path)
+            .parquet(path)
         )
+        # The date folders changed in place: list them again on next read.
+        self.store.forget(path)
         if not exists:
-            self.store.publish(self.table, self.path, 1)
+            self.store.publish(self.table, path, 1)
 
     def _rewrite(self, staged: DataFrame, touched: DataFrame) -> None:
         c = self.date_column
