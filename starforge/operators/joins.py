@@ -82,16 +82,17 @@ def lookup_join(
     how: str = "left",
     *,
     null_safe: bool = False,
-    hot: dict | str | None = "auto",
+    hot="auto",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join ``big`` to ``small`` (unique per key) on ``big_key = small_key``.
 
     ``small``'s key column is kept only when its name differs from
     ``big_key``.  With ``null_safe`` NULL keys match each other.  ``hot`` is
-    the result of :func:`hot_key_buckets`, ``"auto"`` to compute it from
-    ``big``, or None; it is used only when ``small`` is too large to
-    broadcast.
+    the result of :func:`hot_key_buckets`, a function returning it (called
+    only when needed, e.g. a count over a cheaper source of the same keys),
+    ``"auto"`` to compute it from ``big``, or None.  Hot keys matter only
+    when ``small`` is too large to broadcast.
     """
     same_name = big_key == small_key
     right = small.withColumnRenamed(small_key, "_lk") if same_name else small
@@ -109,6 +110,8 @@ def lookup_join(
     else:
         if hot == "auto":
             hot = hot_key_buckets(big.select(big_key), big_key)
+        elif callable(hot):
+            hot = hot()
         if hot:
             joined = _salted_join(big, right, big_key, rkey, how, hot, cond)
         else:

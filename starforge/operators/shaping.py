@@ -76,11 +76,13 @@ def current_tables(raw: RawLayer) -> dict[str, DataFrame]:
     return tables
 
 
-def denormalize_orders(current: dict[str, DataFrame], hot_products: dict | None = None) -> DataFrame:
+def denormalize_orders(current: dict[str, DataFrame], hot_products=None) -> DataFrame:
     """Wide order rows (keys and measures) from the current tables.
 
-    ``hot_products`` (from :func:`hot_key_buckets` on the line table) lets
-    the product lookup salt products that hold a large share of all lines.
+    ``hot_products`` (from :func:`hot_key_buckets` on the line table, or a
+    function computing it on demand) lets the product lookup salt products
+    that hold a large share of all lines when products are too many to
+    broadcast.
     """
     orders = current["orders"].select(
         "order_id", "order_date", "customer_id", "employee_id", "ship_via", "freight", "shipped_date"
@@ -104,8 +106,10 @@ def denormalize_orders(current: dict[str, DataFrame], hot_products: dict | None
 def denormalize(raw: RawLayer, detect_hot_keys: bool = True) -> DataFrame:
     """Wide order rows straight from the raw layer."""
     current = current_tables(raw)
-    hot = hot_key_buckets(raw.oltp("order_details").select("product_id"), "product_id") if detect_hot_keys else None
-    return denormalize_orders(current, hot_products=hot)
+    def hot() -> dict | None:
+        return hot_key_buckets(raw.oltp("order_details").select("product_id"), "product_id")
+
+    return denormalize_orders(current, hot_products=hot if detect_hot_keys else None)
 
 
 def _attribute_columns(dim: DimensionSpec) -> list:

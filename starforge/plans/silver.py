@@ -25,7 +25,11 @@ from starforge.sources.raw import RawLayer
 def wide_orders(raw: RawLayer) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Wide order rows and the current tables they were built from."""
     current = shaping.current_tables(raw)
-    hot = shaping.hot_key_buckets(raw.oltp("order_details").select("product_id"), "product_id")
+
+    def hot() -> dict | None:
+        # Hot products counted on the raw line table: one column, combined map-side.
+        return shaping.hot_key_buckets(raw.oltp("order_details").select("product_id"), "product_id")
+
     return shaping.denormalize_orders(current, hot_products=hot), current
 
 

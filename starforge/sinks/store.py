@@ -110,7 +110,8 @@ class TableStore:
             [(table, version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _MANIFEST_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
-        self._current = None
+        if self._current is not None:
+            self._current[table] = (version, path)
         return version
 
 

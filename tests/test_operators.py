@@ -265,3 +265,21 @@ def test_trigger_gate(spark):
     assert (gate["new_trigger_versions"], gate["run"]) == (1, True)
     only_customers = files.unprocessed_versions(versions.filter(F.col("source_table") == "customers"), ledger)
     assert files.trigger_gate(only_customers).first()["run"] is False
+
+
+def test_csv_files_align_by_header_name(spark):
+    import os
+
+    folder = tempfile.mkdtemp(prefix="csvdir-")
+    # Made-up product files: one with swapped columns, one header-only.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="latin-1") as fh:
+        fh.write("product_id;product_name\n1;Café\n2;\"x;y\"\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="latin-1") as fh:
+        fh.write("product_name;product_id\nSwapped;3\n")
+    with open(os.path.join(folder, "c.csv"), "w", encoding="latin-1") as fh:
+        fh.write("product_id;product_name\n")
+    from starforge.sinks.csv import read_csv_by_header
+
+    schema = spark.createDataFrame([], "product_id bigint, product_name string").schema
+    got = rows(read_csv_by_header(spark, folder, schema))
+    assert got == [(1, "Café"), (2, "x;y"), (3, "Swapped")]
