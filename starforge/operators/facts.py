@@ -15,11 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.model import ORDER_STAR, REJECT_ORDER, StarModel
-from starforge.operators.joins import lookup_join
+from starforge.operators.joins import hot_key_buckets, lookup_join
 
 
-def _lookup(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str, null_safe: bool) -> DataFrame:
-    return lookup_join(big, small, big_key, small_key, how, null_safe=null_safe, hot="auto")
+def _lookup(
+    big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str, null_safe: bool, source: DataFrame
+) -> DataFrame:
+    """Lookup join; hot keys, if needed, are counted on ``source`` (the fact
+    before any lookup), not on the partly joined frame."""
+
+    def hot() -> dict | None:
+        return hot_key_buckets(source.select(big_key), big_key)
+
+    return lookup_join(big, small, big_key, small_key, how, null_safe=null_safe, hot=hot)
 
 
 def resolve_keys(fact: DataFrame, dims: dict[str, DataFrame], model: StarModel = ORDER_STAR) -> DataFrame:
@@ -31,7 +39,7 @@ def resolve_keys(fact: DataFrame, dims: dict[str, DataFrame], model: StarModel =
     out = fact
     for dim in model.gold_key_dimensions:
         keys = dims[dim.name].select(dim.natural_key, dim.surrogate_key)
-        out = _lookup(out, keys, dim.natural_key, dim.natural_key, "inner", null_safe=True)
+        out = _lookup(out, keys, dim.natural_key, dim.natural_key, "inner", null_safe=True, source=fact)
     return out.select(*model.gold_fact_columns)
 
 
@@ -54,7 +62,7 @@ def rejected_rows(fact: DataFrame, members: dict[str, DataFrame], model: StarMod
             .distinct()
             .withColumn(probe, F.lit(True))
         )
-        out = _lookup(out, keys, dim.natural_key, "_k", "left", null_safe=False).drop("_k")
+        out = _lookup(out, keys, dim.natural_key, "_k", "left", null_safe=False, source=fact).drop("_k")
         flags.append(F.when(F.col(probe).isNull(), F.lit(dim.label)))
     unmatched = F.filter(F.array(*flags), lambda x: x.isNotNull())
     cols = ["order_id", "order_date"] + [model.dimension(n).natural_key for n in REJECT_ORDER]
@@ -95,6 +103,6 @@ def flatten_star(gold_fact: DataFrame, dims: dict[str, DataFrame], model: StarMo
     for dim in model.flatten_dimensions:
         attrs = [F.col(c).alias(f"{dim.name}_{c}") for c in dim.attribute_names]
         right = dims[dim.name].select(dim.surrogate_key, *attrs)
-        out = _lookup(out, right, dim.surrogate_key, dim.surrogate_key, "left", null_safe=False)
+        out = _lookup(out, right, dim.surrogate_key, dim.surrogate_key, "left", null_safe=False, source=gold_fact)
         extra += [f"{dim.name}_{c}" for c in dim.attribute_names]
     return out.select(*gold_fact.columns, *extra)

@@ -1,4 +1,4 @@
-"""Reference SQL for the warehouse queries, written for DuckDB.
+"""SQL statements of what the warehouse queries return, written for DuckDB.
 
 Each ``<name>.sql`` file states what one query returns, over views named
 after the landed tables (``oltp_orders``, ``landed_files`` ...).  The test

@@ -110,3 +110,20 @@ def test_surrogate_numbering_windows_only_over_partition_counts(spark):
     assert windows and all("_part" in ln for ln in windows)
     got = sorted((r["k"], r["sk"]) for r in numbered.collect())
     assert got == [(k, i + 1) for i, k in enumerate(sorted(str(i) for i in range(1000)))]
+
+
+def test_second_refresh_without_new_files_writes_nothing(spark, sf001):
+    import tempfile
+
+    from starforge.plans.warehouse import Warehouse
+
+    raw = RawLayer(spark, sf001)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), ledger_base=raw.table("load_ledger"))
+    first = wh.refresh(raw, raw.table("landed_files"))
+    assert first.count() == 9
+    manifest = spark.read.parquet(wh.gold.store.manifest_path).count()
+    ledger = wh.ledger.entries().count()
+    again = Warehouse(spark, wh.root, ledger_base=raw.table("load_ledger"))
+    assert again.refresh(raw, raw.table("landed_files")).count() == 0
+    assert spark.read.parquet(wh.gold.store.manifest_path).count() == manifest
+    assert again.ledger.entries().count() == ledger
