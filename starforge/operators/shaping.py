@@ -76,6 +76,32 @@ def current_tables(raw: RawLayer) -> dict[str, DataFrame]:
     return tables
 
 
+def current_tables_for_dates(raw: RawLayer, dates: DataFrame, date_col: str = "order_date") -> dict[str, DataFrame]:
+    """Current tables restricted to the orders of the given order dates.
+
+    Raw header and line rows are first cut to the orders that carried one
+    of ``dates`` in any version (a semi-join on a small key set), so the
+    current-state reductions run on those orders only, not on all history.
+    """
+    d = dates.select(F.col(date_col).alias("_d")).distinct()
+    orders = raw.oltp("orders")
+    affected = (
+        orders.select("order_id", date_col)
+        .join(d, F.col(date_col).eqNullSafe(F.col("_d")), "left_semi")
+        .select("order_id")
+        .distinct()
+    )
+    cur_orders = current_orders(orders.join(affected, "order_id", "left_semi"))
+    cur_orders = cur_orders.join(d, cur_orders[date_col].eqNullSafe(d["_d"]), "left_semi")
+    tables = {
+        "orders": cur_orders,
+        "order_details": current_order_lines(raw.oltp("order_details").join(affected, "order_id", "left_semi")),
+    }
+    for name, key in SOURCE_KEYS.items():
+        tables[name] = current_members(raw.oltp(name), key)
+    return tables
+
+
 def denormalize_orders(current: dict[str, DataFrame], hot_products=None) -> DataFrame:
     """Wide order rows (keys and measures) from the current tables.
 
