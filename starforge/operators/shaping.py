@@ -76,9 +76,11 @@ def current_tables(raw: RawLayer) -> dict[str, DataFrame]:
     return tables
 
 
-def current_tables_for_dates(raw: RawLayer, dates: DataFrame, date_col: str = "order_date") -> dict[str, DataFrame]:
+def current_tables_for_dates(raw, dates: DataFrame, date_col: str = "order_date") -> dict[str, DataFrame]:
     """Current tables restricted to the orders of the given order dates.
 
+    ``raw`` is anything with ``oltp(name)`` returning landed rows: a
+    :class:`RawLayer`, or the accumulated rows of a stream.
     Raw header and line rows are first cut to the orders that carried one
     of ``dates`` in any version (a semi-join on a small key set), so the
     current-state reductions run on those orders only, not on all history.
@@ -129,20 +131,6 @@ def denormalize_orders(current: dict[str, DataFrame], hot_products=None) -> Data
     return wide.select(*WIDE_COLUMNS)
 
 
-def denormalize(raw: RawLayer, detect_hot_keys: bool = True) -> DataFrame:
-    """Wide order rows straight from the raw layer."""
-    current = current_tables(raw)
-    def hot() -> dict | None:
-        return hot_key_buckets(raw.oltp("order_details").select("product_id"), "product_id")
-
-    return denormalize_orders(current, hot_products=hot if detect_hot_keys else None)
-
-
-def _attribute_columns(dim: DimensionSpec) -> list:
-    cols = [F.col(src).alias(out) for out, src in dim.attributes]
-    return cols
-
-
 def member_table(wide: DataFrame, source: DataFrame, dim: DimensionSpec) -> DataFrame:
     """Distinct members of ``dim`` referenced by wide rows, with attributes.
 
@@ -150,7 +138,9 @@ def member_table(wide: DataFrame, source: DataFrame, dim: DimensionSpec) -> Data
     partial aggregation, so the attribute join runs on member-sized data.
     """
     keys = wide.select(F.col(dim.natural_key)).distinct()
-    attrs = source.select(F.col(dim.source_key).alias("_member_key"), *_attribute_columns(dim))
+    attrs = source.select(
+        F.col(dim.source_key).alias("_member_key"), *[F.col(src).alias(out) for out, src in dim.attributes]
+    )
     members = keys.join(attrs, keys[dim.natural_key] == attrs["_member_key"], "left").drop("_member_key")
     for name, kind in dim.derived:
         if kind == "full_name":
