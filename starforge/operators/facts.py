@@ -43,26 +43,30 @@ def resolve_keys(fact: DataFrame, dims: dict[str, DataFrame], model: StarModel =
     return out.select(*model.gold_fact_columns)
 
 
-def rejected_rows(fact: DataFrame, members: dict[str, DataFrame], model: StarModel = ORDER_STAR) -> DataFrame:
+def rejected_rows(
+    fact: DataFrame,
+    members: dict[str, DataFrame],
+    model: StarModel = ORDER_STAR,
+    unknown_member: bool = False,
+) -> DataFrame:
     """Fact rows with a NULL or unknown key in some dimension, and which ones.
 
     ``members`` maps dimension names to frames holding the known keys in
-    the dimension's natural-key column.  The output lists the failing
-    dimensions' labels in reject order.
+    the dimension's natural-key column.  Without ``unknown_member`` a NULL
+    key always fails; with it, NULL matches a NULL member (as in gold key
+    resolution).  The output lists the failing dimensions' labels in
+    reject order.
     """
     out = fact
     flags = []
     for name in REJECT_ORDER:
         dim = model.dimension(name)
         probe = f"_known_{dim.label}"
-        keys = (
-            members[name]
-            .select(F.col(dim.natural_key).alias("_k"))
-            .filter(F.col("_k").isNotNull())
-            .distinct()
-            .withColumn(probe, F.lit(True))
-        )
-        out = _lookup(out, keys, dim.natural_key, "_k", "left", null_safe=False, source=fact).drop("_k")
+        keys = members[name].select(F.col(dim.natural_key).alias("_k"))
+        if not unknown_member:
+            keys = keys.filter(F.col("_k").isNotNull())
+        keys = keys.distinct().withColumn(probe, F.lit(True))
+        out = _lookup(out, keys, dim.natural_key, "_k", "left", null_safe=unknown_member, source=fact).drop("_k")
         flags.append(F.when(F.col(probe).isNull(), F.lit(dim.label)))
     unmatched = F.filter(F.array(*flags), lambda x: x.isNotNull())
     cols = ["order_id", "order_date"] + [model.dimension(n).natural_key for n in REJECT_ORDER]

@@ -247,10 +247,17 @@ class Gold:
         keyed = facts.resolve_keys(silver_fact, dims, self.model)
         batch = facts.stamp_load_time(keyed, run_ts, self.model.fact.load_time_column)
         self.fact_store.load(batch, touched)
+        self.write_rejects(silver_fact, dims, run_ts)
         return batch
 
-    def write_rejects(self, silver_fact: DataFrame, known: dict[str, DataFrame]) -> None:
-        facts.rejected_rows(silver_fact, known, self.model).write.mode("append").parquet(self.rejects_path)
+    def write_rejects(self, silver_fact: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime) -> int:
+        """Append the rows that did not resolve (with failing dimensions) to ``rejects/``."""
+        rejects = facts.rejected_rows(silver_fact, dims, self.model, unknown_member=True)
+        rejects = facts.stamp_load_time(rejects, run_ts, self.model.fact.load_time_column)
+        if rejects.isEmpty():
+            return 0
+        rejects.write.mode("append").parquet(self.rejects_path)
+        return self.spark.read.parquet(self.rejects_path).count()
 
     def calendar(self) -> DataFrame:
         fact = self.fact_store.read()

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from starforge.operators.joins import bounded_broadcast
+
 CUSTOMER_FIELDS = (
     "customer_id",
     "company_name",
@@ -122,8 +124,8 @@ def run_completeness(responses: DataFrame) -> DataFrame:
 
 def complete_run_records(responses: DataFrame) -> DataFrame:
     """Records of runs whose every announced page was fetched."""
-    complete = run_completeness(responses).filter("complete").select("run_id")
-    return page_records(responses).join(F.broadcast(complete), "run_id", "left_semi")
+    complete = bounded_broadcast(run_completeness(responses).filter("complete").select("run_id"))
+    return page_records(responses).join(complete, "run_id", "left_semi")
 
 
 def latest_customer_records(responses: DataFrame) -> DataFrame:

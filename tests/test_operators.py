@@ -283,3 +283,22 @@ def test_csv_files_align_by_header_name(spark):
     schema = spark.createDataFrame([], "product_id bigint, product_name string").schema
     got = rows(read_csv_by_header(spark, folder, schema))
     assert got == [(1, "Café"), (2, "x;y"), (3, "Swapped")]
+
+
+def test_gold_rejects_match_unresolved_rows(spark):
+    from starforge.model import ORDER_STAR
+
+    keys = ORDER_STAR.fact.natural_keys
+    fact = spark.createDataFrame(
+        [(1, dt.date(2020, 1, 1), "C1", 1, 1, 1, 1, 1), (2, dt.date(2020, 1, 1), "C9", 1, None, 1, 1, 1)],
+        "order_id long, order_date date, customer_id string, employee_id long, shipper_id long, "
+        "product_id long, supplier_id long, category_id long",
+    )
+    dims = {}
+    for d in ORDER_STAR.dimensions:
+        vals = [("C1",)] if d.natural_key == "customer_id" else [(1,), (None,)]
+        dtype = "string" if d.natural_key == "customer_id" else "long"
+        dims[d.name] = spark.createDataFrame(vals, f"{d.natural_key} {dtype}")
+    got = {r["order_id"]: r["unmatched"] for r in facts.rejected_rows(fact, dims, unknown_member=True).collect()}
+    assert got == {2: ["customer"]}
+    assert set(keys) <= set(fact.columns)
