@@ -22,9 +22,9 @@ from starforge.sinks.store import FactStore, TableStore
 from starforge.sources.raw import RawLayer
 
 # Load time stamped on the fact by the registered example runs.
-DEFAULT_RUN_TS = dt.datetime(2025, 12, 1, 0, 0, 0)
+DEFAULT_RUN_TS = dt.datetime(2025, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 # Cutoff splitting the landed history into a stored part and a later batch.
-DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, 0, 0, 0)
+DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def silver_frames(raw: RawLayer, model: StarModel = ORDER_STAR, materialize: bool = True) -> dict[str, DataFrame]:

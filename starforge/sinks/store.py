@@ -107,7 +107,7 @@ class TableStore:
             cur = self.current(table)
             version = 1 if cur is None else cur[0] + 1
         entry = self.spark.createDataFrame(
-            [(table, version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _MANIFEST_SCHEMA
+            [(table, version, path, dt.datetime.now(dt.timezone.utc))], _MANIFEST_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
         if self._current is not None:

@@ -160,7 +160,7 @@ def fetch_page(url_template: str, page: int, retries: int = 3, backoff: float =
             status, body = 503, None
         if attempt < retries:
             time.sleep(backoff * (2**attempt))
-    return status, body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return status, body, dt.datetime.now(dt.timezone.utc)
 
 
 class _PageRange(InputPartition):

@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.session import checkpoint_dir
+
 DATABASE_TABLES = (
     "orders",
     "order_details",
@@ -37,7 +39,9 @@ class RawLayer:
     """Lazy access to the landed tables under ``root``.
 
     ``landed_before`` (exclusive) and ``landed_until`` (inclusive) limit the
-    versioned ``oltp_*`` tables to what had landed by then.
+    versioned ``oltp_*`` tables to what had landed by then.  Opening a raw
+    layer pins the session time zone to UTC, the zone of all landing times,
+    and makes sure a checkpoint directory is set.
     """
 
     def __init__(
@@ -51,6 +55,10 @@ class RawLayer:
         self.root = root
         self.landed_before = landed_before
         self.landed_until = landed_until
+        # Landing times, file-version ids and landing days are UTC.
+        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        checkpoint_dir(spark)
 
     def before(self, moment: dt.datetime) -> "RawLayer":
         return RawLayer(self.spark, self.root, landed_before=moment)
