@@ -66,7 +66,8 @@ def land_api_customers(spark: SparkSession, raw_dir: str, out_dir: str | None =
     path = f"{out_dir or scratch_path(spark, 'raw')}/customers_x"
     landed = land_customers_x(responses, path)
     if landed is None:
-        return api.latest_customer_records(responses).select(*CUSTOMER_COLUMNS).limit(0)
+        schema = api.latest_customer_records(responses).select(*CUSTOMER_COLUMNS).schema
+        return spark.createDataFrame([], schema)
     return landed.select(*CUSTOMER_COLUMNS)
 
 
@@ -138,7 +139,7 @@ def land_product_feed(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     lines = RawLayer(spark, raw_dir).table("product_feed_lines")
     landed, _ = land_products_x(lines, out_dir or scratch_path(spark, "raw"))
     if landed is None:
-        return feed.good_rows(lines).limit(0)
+        return spark.createDataFrame([], feed.good_rows(lines).schema)
     return landed.select("file_path", "line_no", *PRODUCT_COLUMNS)
 
 

@@ -161,5 +161,5 @@ def build_silver_layer(spark: SparkSession, raw_dir: str, warehouse_dir: str | N
     store = TableStore(spark, f"{warehouse_dir}/silver")
     fact = build_silver(raw, raw.table("landed_files"), ledger, store)
     if fact is None:
-        return shaping.silver_fact(wide_orders(raw)[0]).limit(0)
+        return spark.createDataFrame([], shaping.silver_fact(wide_orders(raw)[0]).schema)
     return fact.select(*ORDER_STAR.fact.silver_columns)

@@ -132,10 +132,10 @@ def test_jdbc_snapshot_and_discovery_on_embedded_derby(spark):
     assert orders.rdd.getNumPartitions() > 1
     assert orders.count() == 100 and orders.agg(F.sum("ID")).first()[0] == 5050
     catalog = spark.createDataFrame(
-        [("APP", "ORDERS", "r", "north"), ("APP", "ORDERS_V", "v", "north"), ("APP", "OTHER", "r", "someone")],
+        [("APP", "ORDERS", "r", "etl_owner"), ("APP", "ORDERS_V", "v", "etl_owner"), ("APP", "OTHER", "r", "someone")],
         "table_schema string, table_name string, kind string, owner string",
     )
-    assert [r["table_name"] for r in jdbc.catalog_tables(catalog, "north").collect()] == ["ORDERS"]
+    assert [r["table_name"] for r in jdbc.catalog_tables(catalog, "etl_owner").collect()] == ["ORDERS"]
 
 
 def test_land_snapshots_skips_empty_and_unlisted(spark):
