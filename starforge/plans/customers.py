@@ -15,7 +15,7 @@ from starforge.model import CUSTOMERS
 from starforge.operators import scd
 from starforge.operators.surrogates import assign_surrogates, max_surrogate
 from starforge.operators.versions import current_snapshot_rows, snapshot_numbers
-from starforge.session import scratch_path
+from starforge.session import scratch_path, materialize
 from starforge.sinks.store import TableStore
 from starforge.sources.raw import RawLayer
 
@@ -85,7 +85,7 @@ def scd1_update_null_unsafe(spark: SparkSession, raw_dir: str) -> DataFrame:
 def continue_surrogates(spark: SparkSession, raw_dir: str) -> DataFrame:
     """New latest-snapshot customers numbered after the stored maximum."""
     raw = RawLayer(spark, raw_dir)
-    stored = stored_dimension(raw).checkpoint(eager=True)
+    stored = materialize(stored_dimension(raw))
     fresh = scd.new_members(snapshot_batch(raw, "latest"), stored, DIM.natural_key)
     start = int(max_surrogate(stored, DIM.surrogate_key).first()["max_key"])
     return scd.continue_surrogates(fresh, DIM.natural_key, DIM.surrogate_key, start).select(

@@ -17,7 +17,7 @@ from starforge.model import ORDER_STAR, REJECT_ORDER, StarModel
 from starforge.operators import calendar, facts, shaping
 from starforge.operators.scd import upsert_dimension
 from starforge.plans.silver import wide_orders
-from starforge.session import scratch_path
+from starforge.session import scratch_path, materialize
 from starforge.sinks.store import FactStore, TableStore
 from starforge.sources.raw import RawLayer
 
@@ -27,11 +27,11 @@ DEFAULT_RUN_TS = dt.datetime(2025, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def silver_frames(raw: RawLayer, model: StarModel = ORDER_STAR, materialize: bool = True) -> dict[str, DataFrame]:
+def silver_frames(raw: RawLayer, model: StarModel = ORDER_STAR, shared: bool = True) -> dict[str, DataFrame]:
     """Silver fact and members; the shared wide rows are checkpointed once."""
     wide, current = wide_orders(raw)
-    if materialize:
-        wide = wide.checkpoint(eager=True)
+    if shared:
+        wide = materialize(wide)
     return shaping.star_split(wide, current, model)
 
 

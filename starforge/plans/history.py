@@ -25,6 +25,7 @@ from starforge.operators import shaping
 from starforge.operators.joins import lookup_join
 from starforge.operators.surrogates import assign_surrogates
 from starforge.plans.gold import key_map
+from starforge.session import materialize
 from starforge.sources.raw import RawLayer
 
 
@@ -69,7 +70,7 @@ def as_of_wide_keys(raw: RawLayer) -> DataFrame:
 
 def replay_landing_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Final surrogate-key map after refreshing once per landing day."""
-    keys = as_of_wide_keys(RawLayer(spark, raw_dir)).checkpoint(eager=True)
+    keys = materialize(as_of_wide_keys(RawLayer(spark, raw_dir)))
     dims = {}
     for dim in ORDER_STAR.dimensions:
         first = keys.groupBy(dim.natural_key).agg(F.min("run_day").alias("_first_day"))

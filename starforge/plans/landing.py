@@ -15,7 +15,7 @@ from starforge.functions.compare import differing_fields
 from starforge.model import SOURCE_TABLE_ALLOWLIST
 from starforge.operators import shaping
 from starforge.plans.ledger import allowed_tables
-from starforge.session import scratch_path
+from starforge.session import scratch_path, materialize
 from starforge.sources import api, feed
 from starforge.sources.raw import RawLayer
 
@@ -119,7 +119,7 @@ def land_products_x(lines: DataFrame, raw_out: str) -> tuple[DataFrame | None, D
     Parsing happens once (checkpointed); files without good rows add
     nothing, and an empty result writes nothing at all.
     """
-    parsed = feed.parse_lines(lines).checkpoint(eager=True)
+    parsed = materialize(feed.parse_lines(lines))
     good = parsed.filter("values_ok").select("file_path", "line_no", *PRODUCT_COLUMNS)
     bad = parsed.filter(~F.col("values_ok")).select(
         "file_path",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.model import ORDER_STAR, StarModel
 from starforge.operators import shaping
-from starforge.session import scratch_path
+from starforge.session import scratch_path, materialize
 from starforge.sinks.csv import write_latin1_csv
 from starforge.sinks.ledger import Ledger
 from starforge.sinks.store import TableStore
@@ -102,7 +102,7 @@ def write_silver(
     are also written as Latin-1 ``;`` CSV, refusing text Latin-1 cannot hold.
     """
     wide, current = wide_orders(raw)
-    wide = wide.checkpoint(eager=True)
+    wide = materialize(wide)
     tables = shaping.star_split(wide, current, model)
     paths = {}
     for name, df in tables.items():
@@ -147,7 +147,7 @@ def build_silver(
         return None
     pending_triggers = files.trigger_versions(pending).select("file_id")
     # Fix the pending set before the writes so late listings are not recorded.
-    pending_triggers = pending_triggers.checkpoint(eager=True)
+    pending_triggers = materialize(pending_triggers)
     paths = write_silver(raw, store, csv_dir=csv_dir)
     ledger.append(pending_triggers, files.RAW_TO_SILVER, recorded_at)
     return raw.spark.read.parquet(paths[ORDER_STAR.fact.name])

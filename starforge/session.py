@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this library expects.  They are applied on top of
 # whatever the cluster already sets, never replacing a checkpoint directory.
@@ -83,6 +83,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with an eager reliable checkpoint on the shared folder.
+
+    The checkpoint files are written by the same job that computes ``df``,
+    and the result reads them back, so later stages neither recompute the
+    plan nor depend on executors that may be lost.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint directory for this run."""
     base = checkpoint_dir(spark).rstrip("/")

@@ -105,7 +105,7 @@ def test_wide_plan_prunes_and_aggregates(spark, sf001):
 
 def test_surrogate_numbering_windows_only_over_partition_counts(spark):
     df = spark.range(1000).select((F.col("id") * 7919 % 1000).cast("string").alias("k")).repartition(5)
-    numbered = assign_surrogates(df, "k", "sk")
+    numbered = assign_surrogates(df, "k", "sk", num_partitions=4)
     windows = [ln for ln in _plan(numbered).splitlines() if "Window" in ln]
     assert windows and all("_part" in ln for ln in windows)
     got = sorted((r["k"], r["sk"]) for r in numbered.collect())
@@ -127,3 +127,10 @@ def test_second_refresh_without_new_files_writes_nothing(spark, sf001):
     assert again.refresh(raw, raw.table("landed_files")).count() == 0
     assert spark.read.parquet(wh.gold.store.manifest_path).count() == manifest
     assert again.ledger.entries().count() == ledger
+
+
+def test_small_dimension_numbering_matches_distributed(spark):
+    df = spark.range(500).select((F.col("id") * 31 % 500).cast("string").alias("k")).repartition(3)
+    small = sorted((r["k"], r["sk"]) for r in assign_surrogates(df, "k", "sk", start_after=5).collect())
+    spread = sorted((r["k"], r["sk"]) for r in assign_surrogates(df, "k", "sk", start_after=5, num_partitions=4).collect())
+    assert small == spread
