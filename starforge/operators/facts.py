@@ -30,6 +30,27 @@ def _lookup(
     return lookup_join(big, small, big_key, small_key, how, null_safe=null_safe, hot=hot)
 
 
+def attach_surrogates(fact: DataFrame, dims: dict[str, DataFrame], model: StarModel = ORDER_STAR) -> DataFrame:
+    """The fact with every surrogate key attached by left lookups.
+
+    Natural keys stay; a surrogate key is NULL where the natural key found
+    no member, so resolved and unresolved rows come out of one pass.
+    """
+    out = fact
+    for dim in model.gold_key_dimensions:
+        keys = dims[dim.name].select(dim.natural_key, dim.surrogate_key)
+        out = _lookup(out, keys, dim.natural_key, dim.natural_key, "left", null_safe=True, source=fact)
+    return out
+
+
+def unresolved(model: StarModel = ORDER_STAR):
+    """Column: some surrogate key is missing after :func:`attach_surrogates`."""
+    cond = F.lit(False)
+    for dim in model.gold_key_dimensions:
+        cond = cond | F.col(dim.surrogate_key).isNull()
+    return cond
+
+
 def resolve_keys(fact: DataFrame, dims: dict[str, DataFrame], model: StarModel = ORDER_STAR) -> DataFrame:
     """Replace natural keys with surrogate keys; unresolved rows are dropped.
 

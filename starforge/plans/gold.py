@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.model import ORDER_STAR, REJECT_ORDER, StarModel
@@ -238,24 +238,32 @@ class Gold:
     def load_fact(self, silver_fact: DataFrame, run_ts: dt.datetime, touched: DataFrame | None = None) -> DataFrame:
         """Resolve keys against the stored dimensions and load by order date.
 
-        Rows that resolve nowhere are written to the rejects folder so they
-        stay available.  Returns the loaded batch.
+        Keys are attached with left lookups in one pass; rows missing a key
+        are counted by an observation while the fact is written and left
+        out of it.  Only when that count is above zero are the unresolved
+        rows computed again and appended to ``rejects/``, so they stay
+        available.  Returns the loaded batch (lazily).
         """
         dims = self.dimensions()
         if dims is None:
             raise RuntimeError("dimensions must be loaded before the fact")
-        keyed = facts.resolve_keys(silver_fact, dims, self.model)
+        joined = facts.attach_surrogates(silver_fact, dims, self.model)
+        missing = facts.unresolved(self.model)
+        observation = Observation("fact_load")
+        observed = joined.observe(observation, F.count_if(missing).alias("rejected"))
+        keyed = observed.filter(~missing).select(*self.model.gold_fact_columns)
         batch = facts.stamp_load_time(keyed, run_ts, self.model.fact.load_time_column)
         self.fact_store.load(batch, touched)
-        self.write_rejects(silver_fact, dims, run_ts)
-        return batch
+        if observation.get["rejected"]:
+            self.write_rejects(silver_fact, dims, run_ts)
+        return facts.stamp_load_time(
+            joined.filter(~missing).select(*self.model.gold_fact_columns), run_ts, self.model.fact.load_time_column
+        )
 
     def write_rejects(self, silver_fact: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime) -> int:
         """Append the rows that did not resolve (with failing dimensions) to ``rejects/``."""
         rejects = facts.rejected_rows(silver_fact, dims, self.model, unknown_member=True)
         rejects = facts.stamp_load_time(rejects, run_ts, self.model.fact.load_time_column)
-        if rejects.isEmpty():
-            return 0
         rejects.write.mode("append").parquet(self.rejects_path)
         return self.spark.read.parquet(self.rejects_path).count()
 

@@ -302,3 +302,29 @@ def test_gold_rejects_match_unresolved_rows(spark):
     got = {r["order_id"]: r["unmatched"] for r in facts.rejected_rows(fact, dims, unknown_member=True).collect()}
     assert got == {2: ["customer"]}
     assert set(keys) <= set(fact.columns)
+
+
+def test_gold_load_keeps_unresolved_rows_aside(spark):
+    from starforge.model import ORDER_STAR
+    from starforge.plans.gold import Gold
+
+    gold = Gold(spark, tempfile.mkdtemp(prefix="gold-"))
+    members = {}
+    for d in ORDER_STAR.dimensions:
+        dtype = "string" if d.natural_key == "customer_id" else "long"
+        cols = ", ".join(f"{c} string" if c != "discontinued" and c != "list_price" else (
+            f"{c} int" if c == "discontinued" else f"{c} decimal(18,2)") for c in d.attribute_names)
+        val = "C1" if dtype == "string" else 1
+        members[d.name] = spark.createDataFrame([(val,) + (None,) * len(d.attribute_names)], f"{d.natural_key} {dtype}, {cols}")
+    gold.load_dimensions(members)
+    fact = spark.createDataFrame(
+        [(1, dt.date(2020, 1, 1), "C1", 1, 1, 1, 1, 1, None, None, None, 1, 0.0, 1, 1),
+         (2, dt.date(2020, 1, 1), "C9", 1, 1, 1, 1, 1, None, None, None, 1, 0.0, 1, 1)],
+        "order_id long, order_date date, customer_id string, employee_id long, shipper_id long, product_id long, "
+        "supplier_id long, category_id long, shipped_date date, freight decimal(18,2), unit_price decimal(18,2), "
+        "quantity int, discount float, units_in_stock int, units_on_order int",
+    )
+    gold.load_fact(fact, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    assert [r["order_id"] for r in gold.fact_store.read().collect()] == [1]
+    rejects = spark.read.parquet(gold.rejects_path).collect()
+    assert [(r["order_id"], r["unmatched"]) for r in rejects] == [(2, ["customer"])]
