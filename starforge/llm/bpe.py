@@ -34,7 +34,7 @@ LETTERS_OR_SPACE = frozenset(" " + string.ascii_letters)
 #: A space belongs to the word after it.
 BEFORE_WORD = re.compile(r" (?=\S)")
 #: Encoded pieces of text that a worker remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 
 
 def byte_symbols() -> list[str]:

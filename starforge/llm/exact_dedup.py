@@ -121,7 +121,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # Eight bytes of the digest as a signed number.
     half = [F.conv(F.substring("sha", start, 8), 16, 10).cast("long") for start in (1, 9)]
     texts = texts.withColumn("fingerprint", F.shiftleft(half[0], 32).bitwiseOR(half[1]))
-    known = materialize(texts.select("id", "sha", "fingerprint"))
+    # Identical rows share the largest id; the first of them stays.
+    same = Window.partitionBy("id", "sha").orderBy("id")
+    known = texts.select("id", "sha", "fingerprint")
+    known = materialize(known.withColumn("first_copy", F.row_number().over(same) == 1))
     suspects = known.sparkSession.sparkContext.broadcast(exchange(known.select("fingerprint"), known.count()))
     groups = (
         texts.where(may_repeat(F.col("fingerprint"), suspects))
@@ -132,12 +135,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     found = known.join(groups, "sha", "left")
     keep_id, stays = F.coalesce("keep_id", "id"), F.coalesce("keep_id", "id").eqNullSafe(F.col("id"))
-    # Identical rows share the largest id; the first of them stays.
-    same = Window.partitionBy("sha", "id").orderBy("id")
     return found.select(
         F.col("id").alias(id_col),
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (stays & (F.row_number().over(same) == 1)).alias("kept"),
+        (stays & F.col("first_copy")).alias("kept"),
         F.col("sha").alias("text_sha256"),
     )

@@ -92,13 +92,9 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document, and how many of its characters fit a training sequence."""
     counter = token_counts.load(spark, tokenizer_path("piece_bpe_32k.model"))
     docs = read_table(spark, folder, "documents").select("doc_id", text_or_empty().alias("text"))
-    counted = docs.select(
-        "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        token_counts.token_count(counter)(F.col("text")).alias("n_tokens"),
-        token_counts.fitting_length(counter, TOKEN_LIMIT)(F.col("text")).alias("fitting_chars"),
-    )
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "fitting_chars")
+    measured = token_counts.token_budget(F.col("text"), counter, TOKEN_LIMIT)
+    counted = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), measured.alias("m"))
+    return counted.select("doc_id", "n_bytes", "m.n_tokens", (F.col("m.n_tokens") > TOKEN_LIMIT).alias("over_limit"), "m.fitting_chars")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

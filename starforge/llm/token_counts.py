@@ -28,7 +28,7 @@ SPACE = "▁"
 #: A run of spaces stays with the word after it.
 SPACED_WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Counts of pieces of text that a worker remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 
 
 class PrefixCounter:
@@ -104,16 +104,6 @@ def load(spark: SparkSession, model_file: str):
     return spark.sparkContext.broadcast(PrefixCounter(model_file))
 
 
-def token_count(counter) -> Callable[[Column], Column]:
-    """Column function: tokens of the whole text."""
-
-    @pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        return pd.Series([counter.value.count(t) for t in texts], dtype="int64")
-
-    return count
-
-
 def prefix_token_counts(counter) -> Callable[[Column], Column]:
     """Column function: an array with the token count of the first 0, 1, 2, ... characters."""
 
@@ -124,13 +114,14 @@ def prefix_token_counts(counter) -> Callable[[Column], Column]:
     return counts
 
 
-def fitting_length(counter, budget: int) -> Callable[[Column], Column]:
-    """Column function: how many characters of a text fit ``budget`` tokens (``budget`` >= 0)."""
+def token_budget(text: Column, counter, budget: int) -> Column:
+    """Struct ``n_tokens, fitting_chars``: tokens of a text, and its longest prefix with at most ``budget`` (>= 0) of them."""
 
-    @pandas_udf("long")
-    def length(texts: pd.Series) -> pd.Series:
+    @pandas_udf("n_tokens long, fitting_chars long")
+    def measure(texts: pd.Series) -> pd.DataFrame:
         one = counter.value
-        whole = [one.count(t) <= budget for t in texts]
-        return pd.Series([len(t or "") if w else one.fitting(t, budget) for t, w in zip(texts, whole)], dtype="int64")
+        counts = [one.count(t) for t in texts]
+        fitting = [len(t or "") if n <= budget else one.fitting(t, budget) for t, n in zip(texts, counts)]
+        return pd.DataFrame({"n_tokens": counts, "fitting_chars": fitting}, dtype="int64")
 
-    return length
+    return measure(text)
