@@ -21,7 +21,7 @@ word therefore finds, for each position, the one token that can end there.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import ahocorasick
 
@@ -32,6 +32,19 @@ BASE, END = -1, 1 << 60
 TABLE_ENTRIES = 2_000_000
 
 
+class Remembered(dict):
+    """Results of ``compute`` by piece of text; starts afresh when it holds ``most``."""
+
+    def __init__(self, compute: Callable, most: int = 500_000):
+        self.compute, self.most = compute, most
+
+    def __missing__(self, piece: str):
+        if len(self) >= self.most:
+            self.clear()
+        found = self[piece] = self.compute(piece)
+        return found
+
+
 class MergeAutomaton:
     """Transitions between tokens of one vocabulary.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import pandas_udf
 from tokenizers import pre_tokenizers
 
-from starforge.llm.automaton import from_merges
+from starforge.llm.automaton import Remembered, from_merges
 
 #: Where a word ends: contractions, letters, digits, other signs, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -33,8 +33,6 @@ COMMON = re.compile(r"[\u0000-\u0557\u2000-\u206f\u20a0-\u20bf]*")
 LETTERS_OR_SPACE = frozenset(" " + string.ascii_letters)
 #: A space belongs to the word after it.
 BEFORE_WORD = re.compile(r" (?=\S)")
-#: Encoded pieces of text that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
 
 
 def byte_symbols() -> list[str]:
@@ -64,10 +62,10 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.labels = {i: bytes(of_symbol[c] for c in t) for i, t in self.automaton.text.items()}
         self.labels |= {i: t.encode() for t, i in self.special.items()}
-        self.known: dict[str, list[int]] = {}
+        self.known = Remembered(self.encode_piece)
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Ids of a piece of text that starts and ends where words do."""
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids (32-bit) of a piece of text that starts and ends where words do."""
         if piece.isascii() and piece.isprintable():
             words = [piece] if piece[1:].isalpha() and piece[0] in LETTERS_OR_SPACE else WORDS.findall(piece)
             words = [w.replace(" ", self.symbols[0x20]) for w in words]  # the others stand for themselves
@@ -75,33 +73,23 @@ class ByteBpe:
             words = ["".join([self.symbols[b] for b in w.encode()]) for w in WORDS.findall(piece)]
         else:
             words = [w for w, _ in pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(piece)]
-        return self.automaton.encode(words[0]) if len(words) == 1 else [i for w in words for i in self.automaton.encode(w)]
+        return np.array([i for w in words for i in self.automaton.encode(w)], np.int32).tobytes()
 
-    def encode_plain(self, text: str) -> list[int]:
+    def encode_plain(self, text: str) -> bytes:
         if self.prefix_space and not text.startswith(" "):
             text = " " + text
         first, *rest = BEFORE_WORD.split(text) if "  " in text else text.split(" ")
-        known, ids = self.known, []
-        for piece in ([first] if first else []) + [" " + r for r in rest]:
-            found = known.get(piece)
-            if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                found = known[piece] = self.encode_piece(piece)
-            ids += found
-        return ids
-
-    def encode(self, text: str | None) -> list[int]:
+        return (self.known[first] if first else b"") + b"".join(map(self.known.__getitem__, [" " + r for r in rest]))
+
+    def encode(self, text: str | None) -> np.ndarray:
         if not text:
-            return []
-        if not any(s in text for s in self.special):
-            return self.encode_plain(text)
-        ids: list[int] = []
-        names = sorted(self.special, key=len, reverse=True)
-        for part in re.split("(" + "|".join(map(re.escape, names)) + ")", text):
-            if part:
-                ids += [self.special[part]] if part in self.special else self.encode_plain(part)
-        return ids
+            return np.zeros(0, np.int32)
+        parts = [text]
+        if any(s in text for s in self.special):
+            names = sorted(self.special, key=len, reverse=True)
+            parts = re.split("(" + "|".join(map(re.escape, names)) + ")", text)
+        codes = [np.int32(self.special[p]).tobytes() if p in self.special else self.encode_plain(p) for p in parts if p]
+        return np.frombuffer(b"".join(codes), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
@@ -119,7 +107,7 @@ def encoder(bpe) -> Callable[[Column], Column]:
     @pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         one = bpe.value.encode
-        return pd.Series([np.array(one(t), np.int32) for t in texts], dtype=object)
+        return pd.Series([one(t) for t in texts], dtype=object)
 
     return encode
 

@@ -21,14 +21,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import pandas_udf
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from starforge.llm.automaton import from_scores
+from starforge.llm.automaton import Remembered, from_scores
 
 #: The sign that stands for a space.
 SPACE = "▁"
 #: A run of spaces stays with the word after it.
 SPACED_WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Counts of pieces of text that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
 
 
 class PrefixCounter:
@@ -50,7 +48,7 @@ class PrefixCounter:
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("tokens that go on after a space aren't supported")
         self.automaton = from_scores(pieces)
-        self.known: dict[str, int] = {}
+        self.known = Remembered(self.piece_count)
 
     def piece_counts(self, piece: str) -> list[int]:
         """Token count at every position of a piece that tokens don't cross."""
@@ -63,6 +61,9 @@ class PrefixCounter:
                 counts.append(counts[end - sizes[token]] + 1)
         return counts[1:]
 
+    def piece_count(self, piece: str) -> int:
+        return self.piece_counts(piece)[-1]
+
     @staticmethod
     def pieces(text: str) -> list[str]:
         text = text.replace(SPACE, " ")
@@ -73,15 +74,7 @@ class PrefixCounter:
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        known, total = self.known, 0
-        for piece in self.pieces(text):
-            n = known.get(piece)
-            if n is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                n = known[piece] = self.piece_counts(piece)[-1]
-            total += n
-        return total
+        return sum(map(self.known.__getitem__, self.pieces(text)))
 
     def prefix_counts(self, text: str | None) -> np.ndarray:
         """Token count of the first 0, 1, 2, ... characters of the text."""
