@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 import string
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql.functions import pandas_udf
 from tokenizers import pre_tokenizers
 
 from starforge.llm.automaton import Remembered, from_merges
+from starforge.llm.corpus import limit_batches
 
 #: Where a word ends: contractions, letters, digits, other signs, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -62,7 +64,7 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.labels = {i: bytes(of_symbol[c] for c in t) for i, t in self.automaton.text.items()}
         self.labels |= {i: t.encode() for t, i in self.special.items()}
-        self.known = Remembered(self.encode_piece)
+        self.known, self.known_words = Remembered(self.encode_piece), Remembered(self.encode_word, 100_000)
 
     def encode_piece(self, piece: str) -> bytes:
         """Ids (32-bit) of a piece of text that starts and ends where words do."""
@@ -73,7 +75,12 @@ class ByteBpe:
             words = ["".join([self.symbols[b] for b in w.encode()]) for w in WORDS.findall(piece)]
         else:
             words = [w for w, _ in pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(piece)]
-        return np.array([i for w in words for i in self.automaton.encode(w)], np.int32).tobytes()
+        if len(words) > 1:
+            return b"".join(map(self.known_words.__getitem__, words))
+        return self.encode_word(words[0])
+
+    def encode_word(self, word: str) -> bytes:
+        return array("i", self.automaton.encode(word)).tobytes()
 
     def encode_plain(self, text: str) -> bytes:
         if self.prefix_space and not text.startswith(" "):
@@ -97,6 +104,7 @@ class ByteBpe:
 
 def load(spark: SparkSession, tokenizer_file: str):
     """Compile the tokenizer file once and share it with the workers (its size is that of the vocabulary)."""
+    limit_batches(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         return spark.sparkContext.broadcast(ByteBpe(f.read()))
 

@@ -29,3 +29,8 @@ def text_or_empty(text: str = "text") -> Column:
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """At most ``most`` rows, the same ones each time, as if drawn at random by ``key``."""
     return rows.orderBy(F.xxhash64(F.lit("sample"), F.col(key)), F.col(key)).limit(most)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of a few MB, however long they are; a worker holds several copies of one."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")

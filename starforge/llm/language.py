@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from starforge.llm.corpus import limit_batches
 from starforge.session import materialize
 
 UNDETERMINED = "und"
@@ -79,6 +80,7 @@ def cluster(vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", texts_per_language: int = 1000) -> dict:
     """Centroids of the languages of ``labelled`` (``id_col``, ``text``, ``lang``), a few hundred KB in all."""
+    limit_batches(labelled.sparkSession)
     spread = 16  # a frequent language is ranked in several parts
     order = F.xxhash64(F.lit("lang"), F.col(id_col))
     part = Window.partitionBy("lang", F.pmod(order, F.lit(spread))).orderBy(order, id_col)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from starforge.llm.corpus import limit_batches
 from starforge.llm.filters import passes, repeat_filter
 from starforge.session import materialize
 
@@ -56,6 +57,8 @@ def signed(value: int) -> int:
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 10) -> DataFrame:
     """``docs`` with the repeats taken out of ``text_col``, and ``removed_chunks``: how many went."""
 
+    limit_batches(docs.sparkSession)
+
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = Counter(signed(h) for t in batch["text"] for _, words, h in chunks(t) if words >= least_words)

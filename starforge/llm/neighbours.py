@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from starforge.llm.corpus import limit_batches
+
 #: Where null ids stand.
 LOWEST = -(1 << 63)
 
@@ -20,6 +22,7 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the same id come in order of their text, null ids last; null texts count as empty.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col), F.lit(LOWEST)).alias("key"), F.coalesce(text_col, F.lit("")).alias("text"))
     steps = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])

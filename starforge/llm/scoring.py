@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from starforge.llm.corpus import limit_batches
+
 WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
 
@@ -88,6 +90,7 @@ def log_likelihoods(pairs: np.ndarray) -> np.ndarray:
 
 def fit(docs: DataFrame, vocabulary_size: int = 2048) -> dict:
     """Loss differences of ``docs`` (``text``, ``in_target``): ``vocabulary`` and a square table ``difference``."""
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("in_target", F.lit(False)).alias("in_target"))
     vocabulary = shared_vocabulary(docs, vocabulary_size)
     ordinary, target = pair_counts(docs, docs.sparkSession.sparkContext.broadcast(vocabulary))

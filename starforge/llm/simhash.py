@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from starforge.llm.components import connected_components
+from starforge.llm.corpus import limit_batches
 from starforge.session import materialize
 
 #: Seed of the shingle hash.
@@ -171,6 +172,7 @@ def near_duplicates(
     ``component_id`` is the smallest id reachable over links of at most ``bits``
     differing bits, the document itself included.
     """
+    limit_batches(docs.sparkSession)
     prints = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     groups = connected_components(near_links(distinct, bits))

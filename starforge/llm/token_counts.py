@@ -22,6 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from starforge.llm.automaton import Remembered, from_scores
+from starforge.llm.corpus import limit_batches
 
 #: The sign that stands for a space.
 SPACE = "▁"
@@ -94,6 +95,7 @@ class PrefixCounter:
 
 def load(spark: SparkSession, model_file: str):
     """Compile the model once and share it with the workers (its size is that of the vocabulary)."""
+    limit_batches(spark)
     return spark.sparkContext.broadcast(PrefixCounter(model_file))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from starforge.llm.corpus import bounded_sample
+from starforge.llm.corpus import bounded_sample, limit_batches
 from starforge.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -118,6 +118,7 @@ class ToxicityModel:
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", most_texts: int = 10_000) -> ToxicityModel:
     """Learn from ``docs`` (``id_col``, ``text``) and ``labels`` (``id_col``, ``toxic`` 0 or 1; others are ignored)."""
+    limit_batches(docs.sparkSession)
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("toxic").cast("int").alias("toxic"))
     sample = F.broadcast(bounded_sample(usable, id_col, most_texts))
     texts = materialize(docs.select(id_col, "text").join(sample, id_col).select("text", "toxic"))
