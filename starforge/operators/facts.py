@@ -24,7 +24,7 @@ def _lookup(
     """Lookup join; hot keys, if needed, are counted on ``source`` (the fact
     before any lookup), not on the partly joined frame."""
 
-    def hot() -> dict | None:
+    def hot() -> DataFrame:
         return hot_key_buckets(source.select(big_key), big_key)
 
     return lookup_join(big, small, big_key, small_key, how, null_safe=null_safe, hot=hot)

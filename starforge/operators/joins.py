@@ -22,12 +22,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.session import materialize
+
 # Upper bound on rows for an explicit broadcast of a dimension side.
 BROADCAST_MAX_ROWS = 500_000
 # Fact rows a single join task should receive for one key.
 ROWS_PER_TASK = 2_000_000
-# More hot keys than this are left to adaptive skew-join splitting.
-MAX_HOT_KEYS = 10_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -42,36 +42,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
-def hot_key_buckets(
-    df: DataFrame,
-    key: str,
-    rows_per_task: int = ROWS_PER_TASK,
-    max_keys: int = MAX_HOT_KEYS,
-) -> dict | None:
-    """Map each hot value of ``key`` to its number of salt buckets.
+def hot_key_buckets(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``_hot, _buckets``: each value of ``key`` with more than ``rows_per_task`` rows, NULL included.
 
-    A key is hot when it holds more than ``rows_per_task`` rows.  The count
-    is a partial (map-side) aggregation of one column, and the result holds
-    at most ``total / rows_per_task`` keys; beyond ``max_keys`` it returns
-    None and adaptive skew handling takes over.
+    The count is a partial (map-side) aggregation of one column, and the
+    result holds at most ``total / rows_per_task`` keys.
     """
-    hot = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > rows_per_task)
-    )
-    rows = hot.limit(max_keys + 1).collect()
-    if not rows or len(rows) > max_keys:
-        return None
-    return {r[key]: int(-(-r["_rows"] // rows_per_task)) for r in rows}
-
-
-def _salt_bucket_expr(key: Column, buckets: dict) -> Column:
-    expr = F.lit(1)
-    for value, n in buckets.items():
-        expr = F.when(key == F.lit(value), F.lit(n)).otherwise(expr)
-    return expr
+    counts = df.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.filter(F.col("_rows") > rows_per_task)
+    return materialize(hot.select("_hot", F.ceil(F.col("_rows") / rows_per_task).cast("int").alias("_buckets")))
 
 
 def lookup_join(
@@ -108,11 +87,11 @@ def lookup_join(
         right = F.broadcast(right)
         joined = big.join(right, cond(big, right), how)
     else:
-        if hot == "auto":
+        if isinstance(hot, str):
             hot = hot_key_buckets(big.select(big_key), big_key)
         elif callable(hot):
             hot = hot()
-        if hot:
+        if hot is not None:
             joined = _salted_join(big, right, big_key, rkey, how, hot, cond)
         else:
             joined = big.join(right, cond(big, right), how)
@@ -121,15 +100,20 @@ def lookup_join(
     return joined
 
 
-def _salted_join(big: DataFrame, right: DataFrame, big_key: str, rkey: str, how: str, hot: dict, cond) -> DataFrame:
+def _salted_join(big: DataFrame, right: DataFrame, big_key: str, rkey: str, how: str, hot: DataFrame, cond) -> DataFrame:
     """Spread each hot key over its salt buckets; copy only its dimension row.
 
     The salt of a fact row is a hash of the whole row, so it is the same on
     every task retry.
     """
-    nb = _salt_bucket_expr(F.col(big_key), hot)
-    left = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), nb))
-    rnb = _salt_bucket_expr(F.col(rkey), hot)
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), rnb - 1)))
+
+    def with_buckets(df: DataFrame, key: str) -> DataFrame:
+        found = df.join(hot, df[key].eqNullSafe(hot["_hot"]), "left")
+        return found.withColumn("_buckets", F.coalesce("_buckets", F.lit(1))).drop("_hot")
+
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_buckets"))
+    left = with_buckets(big, big_key).withColumn("_salt", salt).drop("_buckets")
+    copies = F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
+    right = with_buckets(right, rkey).withColumn("_salt", copies).drop("_buckets")
     joined = left.join(right, cond(left, right, [left["_salt"] == right["_salt"]]), how)
     return joined.drop(left["_salt"]).drop(right["_salt"])

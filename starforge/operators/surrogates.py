@@ -14,9 +14,6 @@ numbering is distributed the way ``zipWithIndex`` is:
    number of partitions.
 
 The result equals the global ranking whatever the input partitioning.
-A dimension proven small (at most ``SMALL_DIMENSION_ROWS`` rows, checked
-with a ``limit`` probe) is numbered with one ``row_number()`` window
-instead: a single bounded task beats four small jobs.
 """
 
 from __future__ import annotations
@@ -24,12 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import row_count_at_most
 from starforge.session import checkpoint_dir, materialize
 
-# Up to this many members, one bounded window numbers a dimension.
-SMALL_DIMENSION_ROWS = 100_000
-
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
@@ -56,13 +49,8 @@ def assign_surrogates(
     spark = df.sparkSession
     checkpoint_dir(spark)
     base = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
-    # Members are computed once; the size probe and the numbering read them.
+    # Members are computed once; sampling the key ranges and numbering read them.
     df = materialize(df)
-    if num_partitions is None and row_count_at_most(df, SMALL_DIMENSION_ROWS):
-        w = Window.orderBy(*_key_order(keys))
-        numbered = df.withColumn(surrogate_key, (base + F.row_number().over(w)).cast("bigint"))
-        # Materialize: the numbering is reused by several lookups downstream.
-        return materialize(numbered)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(
         df.repartitionByRange(n, *_key_order(keys))

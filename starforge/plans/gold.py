@@ -18,11 +18,15 @@ from starforge.operators import calendar, facts, shaping
 from starforge.operators.scd import upsert_dimension
 from starforge.plans.silver import wide_orders
 from starforge.session import scratch_path, materialize
+from starforge.sinks.ledger import Ledger
 from starforge.sinks.store import FactStore, TableStore
+from starforge.sources import files
 from starforge.sources.raw import RawLayer
 
 # Load time stamped on the fact by the registered example runs.
 DEFAULT_RUN_TS = dt.datetime(2025, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+# Fact rows whose keys no dimension holds, beside the fact.
+REJECTS = "fact_rejects"
 # Cutoff splitting the landed history into a stored part and a later batch.
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -185,11 +189,19 @@ def replace_fact_dates(
     return fact_store.read()
 
 
+def record_consumed(gold: Gold, raw: RawLayer, run_ts: dt.datetime = DEFAULT_RUN_TS) -> None:
+    """Note in the warehouse's ledger the silver versions that a finished load has consumed."""
+    ledger = Ledger(gold.spark, f"{gold.root}/ledger", base=raw.table("load_ledger"))
+    consumed = ledger.entries().where(F.col("stage") == files.RAW_TO_SILVER)
+    ledger.append(consumed, files.SILVER_TO_GOLD, run_ts)
+
+
 def load_gold_dimensions(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Number and write the six dimensions into an empty warehouse; the key map."""
     raw = RawLayer(spark, raw_dir)
     gold = Gold(spark, warehouse_dir or scratch_path(spark, "warehouse"))
     dims = gold.load_dimensions(silver_frames(raw))
+    record_consumed(gold, raw)
     return key_map(dims)
 
 
@@ -202,6 +214,7 @@ def load_gold_fact(
     silver = silver_frames(raw)
     gold.load_dimensions(silver)
     gold.load_fact(silver[ORDER_STAR.fact.name], run_ts)
+    record_consumed(gold, raw, run_ts)
     return gold.fact_store.read().select(*ORDER_STAR.gold_fact_columns, ORDER_STAR.fact.load_time_column)
 
 
@@ -219,7 +232,6 @@ class Gold:
             model.fact.incremental_column,
             model.gold_fact_columns + [model.fact.load_time_column],
         )
-        self.rejects_path = f"{self.root}/rejects"
 
     def dimensions(self) -> dict[str, DataFrame] | None:
         dims = {d.name: self.store.read(d.name) for d in self.model.dimensions}
@@ -241,8 +253,7 @@ class Gold:
         Keys are attached with left lookups in one pass; rows missing a key
         are counted by an observation while the fact is written and left
         out of it.  Only when that count is above zero are the unresolved
-        rows computed again and appended to ``rejects/``, so they stay
-        available.  Returns the loaded batch (lazily).
+        rows computed again and kept in the table ``fact_rejects``.  Returns the loaded batch (lazily).
         """
         dims = self.dimensions()
         if dims is None:
@@ -254,18 +265,21 @@ class Gold:
         keyed = observed.filter(~missing).select(*self.model.gold_fact_columns)
         batch = facts.stamp_load_time(keyed, run_ts, self.model.fact.load_time_column)
         self.fact_store.load(batch, touched)
-        if observation.get["rejected"]:
+        if observation.get["rejected"] or self.store.exists(REJECTS):
             self.write_rejects(silver_fact, dims, run_ts)
         return facts.stamp_load_time(
             joined.filter(~missing).select(*self.model.gold_fact_columns), run_ts, self.model.fact.load_time_column
         )
 
-    def write_rejects(self, silver_fact: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime) -> int:
-        """Append the rows that did not resolve (with failing dimensions) to ``rejects/``."""
+    def write_rejects(self, silver_fact: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime) -> None:
+        """Keep the rows that did not resolve, with their failing dimensions, in place of those of the same run."""
         rejects = facts.rejected_rows(silver_fact, dims, self.model, unknown_member=True)
         rejects = facts.stamp_load_time(rejects, run_ts, self.model.fact.load_time_column)
-        rejects.write.mode("append").parquet(self.rejects_path)
-        return self.spark.read.parquet(self.rejects_path).count()
+        earlier = self.store.read(REJECTS)
+        if earlier is not None:
+            stamp = self.model.fact.load_time_column
+            rejects = rejects.unionByName(earlier.where(F.col(stamp) != F.lit(run_ts)))
+        self.store.write(REJECTS, rejects)
 
     def calendar(self) -> DataFrame:
         fact = self.fact_store.read()

@@ -26,7 +26,7 @@ def wide_orders(raw: RawLayer) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Wide order rows and the current tables they were built from."""
     current = shaping.current_tables(raw)
 
-    def hot() -> dict | None:
+    def hot() -> DataFrame:
         # Hot products counted on the raw line table: one column, combined map-side.
         return shaping.hot_key_buckets(raw.oltp("order_details").select("product_id"), "product_id")
 

@@ -4,10 +4,11 @@ Parquet has no MERGE or DELETE, and overwriting a path that the same plan
 reads destroys the input before it is read.  Two layouts avoid both:
 
 * :class:`TableStore` keeps each table as immutable versions
-  ``<root>/<table>/v=<n>/`` and an append-only manifest
-  ``<root>/_manifest``.  A write goes to a new version folder and is
+  ``<root>/<table>/v<n>-<attempt>/`` and an append-only manifest
+  ``<root>/_manifest``.  Every attempt writes to a folder of its own and is
   published by appending one manifest row afterwards, so readers see either
-  the old or the new state, and a failed write publishes nothing.
+  the old or the new state, and a failed write neither publishes anything
+  nor stands in the way of the next one.
 * :class:`FactStore` keeps the fact partitioned by its incremental column
   (one folder per order date).  Replacing the dates a batch touches is a
   dynamic partition overwrite of exactly those folders, fed from rows staged
@@ -17,13 +18,14 @@ reads destroys the input before it is read.  Two layouts avoid both:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.session import scratch_path
+from starforge.session import materialize, scratch_path
+from starforge.sources.files import read_if_exists
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -49,10 +51,11 @@ class TableStore:
         self._current: dict[str, tuple[int, str] | None] | None = None
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
-            return None
+        return read_if_exists(self.spark, self.manifest_path, _MANIFEST_SCHEMA)
+
+    def new_path(self, table: str, version: int) -> str:
+        """A folder that no earlier attempt at this version has used."""
+        return f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:12]}"
 
     def current(self, table: str) -> tuple[int, str] | None:
         """(version, path) of the latest published version, or None."""
@@ -91,7 +94,7 @@ class TableStore:
         """Write ``df`` as the next version of ``table`` and publish it."""
         cur = self.current(table)
         version = 1 if cur is None else cur[0] + 1
-        path = f"{self.root}/{table}/v={version}"
+        path = self.new_path(table, version)
         writer = df.write.mode("errorifexists")
         if compression:
             writer = writer.option("compression", compression)
@@ -118,13 +121,12 @@ class TableStore:
 class FactStore:
     """A fact table partitioned by one date column, replaced date by date.
 
-    The table lives in version folders ``<store root>/<table>/v=<n>`` and is
-    registered in the store's manifest, so existence checks never list the
-    (large) table folder.  Replacing dates overwrites the touched date
-    folders of the current version in place.  Only when a touched date
-    ends up with no rows at all (an order moved away from it) is the fact
-    rewritten into a new version, because an in-place dynamic overwrite
-    cannot empty a date.
+    The table lives in one version folder that is registered in the store's
+    manifest, so existence checks never list the (large) table folder.
+    Replacing dates overwrites the touched date folders in place.  That can't
+    empty a date, so dates that lose all their rows (their orders moved to
+    another date) are listed in the small table ``<table>_emptied_dates``, and
+    readers leave them out until the date is written again.
     """
 
     def __init__(self, store: TableStore, table: str, date_column: str, columns: list[str]):
@@ -133,11 +135,7 @@ class FactStore:
         self.table = table
         self.date_column = date_column
         self.columns = columns
-
-    @property
-    def path(self) -> str:
-        cur = self.store.current(self.table)
-        return cur[1] if cur else f"{self.store.root}/{self.table}/v=1"
+        self.emptied_table = f"{table}_emptied_dates"
 
     def exists(self) -> bool:
         return self.store.exists(self.table)
@@ -147,6 +145,10 @@ class FactStore:
         if df is None:
             return None
         df = df.withColumn(self.date_column, F.col(self.date_column).cast("date"))
+        emptied = self.store.read(self.emptied_table)
+        if emptied is not None:
+            gone = emptied.select(F.col(self.date_column).alias("_gone"))
+            df = df.join(gone, F.col(self.date_column).eqNullSafe(F.col("_gone")), "left_anti")
         return df.select(*self.columns)
 
     def stage(self, batch: DataFrame) -> DataFrame:
@@ -160,14 +162,18 @@ class FactStore:
         # files and splits dates too large for one task.
         return df.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
 
-    def _vanished(self, batch: DataFrame, touched: DataFrame | None) -> bool:
-        if touched is None:
-            return False
+    def _record_emptied(self, written: DataFrame, touched: DataFrame | None) -> None:
+        """List the touched dates without rows in ``written``; dates that have rows again leave the list."""
         c = self.date_column
-        dates = batch.select(F.col(c).alias("_d")).distinct()
-        gone = touched.select(F.col(c).alias("_t")).distinct()
-        gone = gone.join(dates, gone["_t"].eqNullSafe(dates["_d"]), "left_anti")
-        return not gone.isEmpty()
+        listed = self.store.read(self.emptied_table)
+        if touched is None and listed is None:
+            return
+        dates = [d.select(F.col(c).cast("date").alias(c)) for d in (touched, listed) if d is not None]
+        candidates = (dates[0] if len(dates) == 1 else dates[0].unionByName(dates[1])).distinct()
+        present = written.select(F.col(c).alias("_d")).distinct()
+        emptied = materialize(candidates.join(present, candidates[c].eqNullSafe(present["_d"]), "left_anti"))
+        if listed is not None or not emptied.isEmpty():
+            self.store.write(self.emptied_table, emptied)
 
     def replace_dates(self, batch: DataFrame, touched: DataFrame | None = None) -> None:
         """Make each touched date hold exactly the batch's rows for it.
@@ -176,12 +182,13 @@ class FactStore:
         own dates.  Other dates keep their files.  The batch is staged
         first, so the write never reads the table it overwrites.
         """
-        exists = self.exists()
-        staged = self.stage(batch) if exists else batch.select(*self.columns)
-        if exists and self._vanished(staged, touched):
-            self._rewrite(staged, touched)
+        if not self.exists():
+            path = self.store.new_path(self.table, 1)
+            self._partitioned(batch.select(*self.columns)).mode("errorifexists").parquet(path)
+            self.store.publish(self.table, path, 1)
             return
-        path = self.path
+        staged = self.stage(batch)
+        path = self.store.current(self.table)[1]
         (
             self._partitioned(staged)
             .mode("overwrite")
@@ -190,25 +197,13 @@ class FactStore:
         )
         # The date folders changed in place: list them again on next read.
         self.store.forget(path)
-        if not exists:
-            self.store.publish(self.table, path, 1)
-
-    def _rewrite(self, staged: DataFrame, touched: DataFrame) -> None:
-        c = self.date_column
-        cur = self.store.current(self.table)
-        old = self.read()
-        t = touched.select(F.col(c).alias("_t")).distinct()
-        kept = old.join(t, old[c].eqNullSafe(t["_t"]), "left_anti")
-        version = cur[0] + 1
-        path = f"{self.store.root}/{self.table}/v={version}"
-        self._partitioned(kept.unionByName(staged.select(*self.columns))).mode("errorifexists").parquet(path)
-        self.store.publish(self.table, path, version)
+        self._record_emptied(staged, touched)
 
     def load(self, batch: DataFrame, touched: DataFrame | None = None) -> str:
         """Full load when the fact is absent, otherwise replace touched dates.
 
-        Both are dynamic overwrites, so a load never removes dates it does
-        not write, not even leftovers of an interrupted earlier load.
+        A first load writes to a folder of its own, so nothing that an
+        interrupted one left behind is ever read.
         """
         created = not self.exists()
         self.replace_dates(batch, touched)

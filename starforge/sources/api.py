@@ -15,6 +15,7 @@ retried a bounded number of times, producing the same response table.
 from __future__ import annotations
 
 import datetime as dt
+import importlib
 import json
 import time
 import urllib.request
@@ -93,7 +94,7 @@ def run_completeness(responses: DataFrame) -> DataFrame:
     ok = successful(responses)
     total = (
         ok.filter(F.col("page_no") == 1)
-        .select("run_id", F.col("_body.admpages.total_pages").cast("int").alias("total_pages"))
+        .select("run_id", F.col("_body.admpages.total_pages").try_cast("int").alias("total_pages"))
     )
     failed = responses.groupBy("run_id").agg(
         F.count_if(F.col("http_status") != 200).cast("bigint").alias("failed_fetches")
@@ -176,27 +177,38 @@ class PagedJsonReader(DataSourceReader):
         self.run_id = int(options.get("run_id", "1"))
         self.retries = int(options.get("retries", "3"))
         self.pages_per_partition = int(options.get("pages_per_partition", "8"))
+        self.headers_from = options.get("headers_from")
+
+    def headers(self) -> dict:
+        """Request headers from the caller's function, asked for anew by each task and never part of a plan or log."""
+        if not self.headers_from:
+            return {}
+        module, _, function = self.headers_from.partition(":")
+        return getattr(importlib.import_module(module), function)()
 
     def partitions(self):
         # Page 1 announces the page count; it is fetched once on the driver.
-        status, body, _ = fetch_page(self.url, 1, self.retries)
-        total = 1
-        if status == 200 and body:
-            try:
-                total = int(str(json.loads(body).get("admpages", {}).get("total_pages", 1)))
-            except (ValueError, TypeError, AttributeError):
-                total = 1
+        status, body, _ = fetch_page(self.url, 1, self.retries, headers=self.headers())
+        try:
+            total = int(str(json.loads(body)["admpages"]["total_pages"]))
+        except (ValueError, TypeError, KeyError) as exc:
+            raise RuntimeError(f"page 1 (status {status}) doesn't tell how many pages there are") from exc
         step = max(1, self.pages_per_partition)
         return [_PageRange(p, min(p + step - 1, total)) for p in range(1, total + 1, step)]
 
     def read(self, partition: _PageRange) -> Iterator[tuple]:
+        headers = self.headers()
         for page in range(partition.first, partition.last + 1):
-            status, body, fetched_at = fetch_page(self.url, page, self.retries)
+            status, body, fetched_at = fetch_page(self.url, page, self.retries, headers=headers)
             yield (self.run_id, page, fetched_at, status, body)
 
 
 class PagedJsonDataSource(DataSource):
-    """``spark.read.format("paged_json").option("url", ".../{page}").load()``."""
+    """``spark.read.format("paged_json").option("url", ".../{page}").load()``.
+
+    ``headers_from`` names a function, as ``package.module:function``, that
+    returns the request headers, such as a token.
+    """
 
     @classmethod
     def name(cls) -> str:

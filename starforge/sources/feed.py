@@ -20,8 +20,9 @@ from starforge.operators.joins import bounded_broadcast
 
 # A field is either a quoted run (doubled quotes inside) or anything up to
 # the next separator; every field is followed by ';' once one is appended.
-FIELD_PATTERN = '("(?:[^"]|"")*"|[^;]*);'
-QUOTED_PATTERN = '^"(?:[^"]|"")*"$'
+# The quantifiers don't give back what they took, so long fields need no stack.
+FIELD_PATTERN = '("[^"]*+(?:""[^"]*+)*+"|[^;]*);'
+QUOTED_PATTERN = '^"[^"]*+(?:""[^"]*+)*+"$'
 INTEGER_PATTERN = "^[+-]?[0-9]+$"
 PRICE_PATTERN = "^[0-9]+([.][0-9]{0,2})?$"
 

@@ -65,16 +65,22 @@ def list_file_versions(spark: SparkSession, folder: str, source_table: str, feed
     )
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger at ``path``; an absent ledger is an empty one."""
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """Parquet data at ``path``, or None where nothing was written yet; any other failure is raised."""
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger at ``path``; an absent ledger is an empty one."""
+    found = read_if_exists(spark, path, LEDGER_SCHEMA)
+    return spark.createDataFrame([], LEDGER_SCHEMA) if found is None else found
+
+
 def ledger_entries(ledger: DataFrame) -> DataFrame:
     """Distinct (stage, file_id) with the first time each was recorded."""
     return ledger.groupBy("stage", "file_id").agg(F.min("recorded_at").alias("first_recorded_at"))

@@ -137,7 +137,7 @@ def test_salted_join_equals_plain_join(spark):
     big = spark.createDataFrame([(i % 3 if i % 5 else None, i) for i in range(300)], "k int, v int")
     small = spark.createDataFrame([(0, "zero"), (1, "one")], "k int, name string")
     hot = joins.hot_key_buckets(big, "k", rows_per_task=20)
-    assert hot and hot[0] > 1
+    assert {r["_hot"]: r["_buckets"] > 1 for r in hot.collect()} == {None: True, 0: True, 1: True, 2: True}
     salted = joins.lookup_join(big, small, "k", "k", "left", hot=hot, broadcast_max_rows=0)
     plain = big.join(small, "k", "left")
     assert rows(salted, "k", "v", "name") == rows(plain, "k", "v", "name")
@@ -326,5 +326,5 @@ def test_gold_load_keeps_unresolved_rows_aside(spark):
     )
     gold.load_fact(fact, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
     assert [r["order_id"] for r in gold.fact_store.read().collect()] == [1]
-    rejects = spark.read.parquet(gold.rejects_path).collect()
+    rejects = gold.store.read("fact_rejects").collect()
     assert [(r["order_id"], r["unmatched"]) for r in rejects] == [(2, ["customer"])]
