@@ -108,7 +108,7 @@ def exchange(fingerprints: DataFrame, rows: int) -> np.ndarray:
     """Filter of the fingerprints that occur more than once, gathered from the owners' bitmaps."""
     bits = prefix_bits(rows)
     sent = fingerprints.mapInPandas(send, "owner int, count long, rest_bits int, code binary, twice binary")
-    answers = sent.groupBy("owner").applyInPandas(lambda m: answer(m, bits), "owner int, bitmap binary").toPandas()
+    answers = sent.groupBy("owner").applyInPandas(lambda m: answer(m, bits), "owner int, bitmap binary").toArrow().to_pandas()
     whole = np.zeros((1 << OWNER_BITS, 1 << (bits - OWNER_BITS - 3)), np.uint8)
     for owner, bitmap in answers.itertuples(index=False):
         whole[owner] = np.frombuffer(bitmap, np.uint8)

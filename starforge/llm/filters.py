@@ -33,7 +33,7 @@ def repeat_filter(fingerprints: DataFrame, repeated: int) -> np.ndarray:
     place = F.shiftrightunsigned(F.col(fingerprints.columns[0]), 64 - bits)
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
     rows = fingerprints.select(place.alias("place")).select(F.shiftright("place", 6).alias("word"), bit.alias("bit"))
-    found = rows.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = rows.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow().to_pandas()
     words = np.zeros(1 << (bits - 6), np.int64)
     words[found["word"].to_numpy(int)] = found["bits"].to_numpy()
     return words.view(np.uint64)

@@ -88,7 +88,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", texts_per_language: int = 1
     picked = usable.select(id_col, "lang").withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= texts_per_language // spread)
     picked = picked.select(id_col, "lang").distinct()
     sample = materialize(usable.join(F.broadcast(picked), [id_col, "lang"]).select("lang", "text"))
-    parts = sample.mapInPandas(document_frequencies, "texts long, seen array<long>").toPandas()
+    parts = sample.mapInPandas(document_frequencies, "texts long, seen array<long>").toArrow().to_pandas()
     texts = int(parts["texts"].sum()) if len(parts) else 0
     if not texts:
         return {"languages": [], "idf": np.ones(BUCKETS, np.float32)}
@@ -99,7 +99,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", texts_per_language: int = 1
         found, least = cluster(vectors, CENTROIDS)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found), "least": least})
 
-    found = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, least float").toPandas().sort_values("lang", kind="stable")
+    found = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, least float").toArrow().to_pandas().sort_values("lang", kind="stable")
     return {
         "languages": found["lang"].to_list(),
         "centroids": np.array(found["centroid"].to_list(), np.float32),

@@ -70,9 +70,10 @@ def pair_counts(docs: DataFrame, vocabulary) -> np.ndarray:
 
     size = len(vocabulary.value) + 1
     found = docs.select("text", "in_target").mapInPandas(count, "in_target boolean, cell long, n long")
-    sums = found.groupBy("in_target", "cell").agg(F.sum("n").alias("n")).toPandas()  # at most two for each cell
+    sums = found.groupBy("in_target", "cell").agg(F.sum("n").alias("n")).toArrow()  # at most two for each cell
+    in_target, cell, n = (c.to_numpy() for c in sums.columns)
     tables = np.zeros((2, size * size), np.float64)
-    tables[sums["in_target"].to_numpy(int), sums["cell"].to_numpy(int)] = sums["n"].to_numpy()
+    tables[in_target.astype(int), cell] = n
     return tables.reshape(2, size, size)
 
 

@@ -131,14 +131,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", most_texts:
     known = counts.where((F.col("toxic") >= 2) & (F.col("toxic") + F.col("ordinary") >= LEAST_CONTEXTS))
     # A stem that is no more frequent in toxic texts than in ordinary ones can't be evidence.
     share = F.col("toxic") * F.lit(totals["ordinary"]) >= F.col("ordinary") * F.lit(totals["toxic"])
-    model = ToxicityModel(known.where(share).select("stem", "toxic", "ordinary").toPandas(), totals)
+    model = ToxicityModel(known.where(share).select("stem", "toxic", "ordinary").toArrow().to_pandas(), totals)
 
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"toxic": b["toxic"], "evidence": [model.own_evidence(t, y) for t, y in zip(b["text"], b["toxic"])]})
 
     if totals["toxic"] and totals["ordinary"]:
-        points = texts.mapInPandas(seen, "toxic int, evidence double").toPandas()
+        points = texts.mapInPandas(seen, "toxic int, evidence double").toArrow().to_pandas()
         model.fit_curve(points["evidence"].to_numpy(), points["toxic"].to_numpy())
     return model
 
