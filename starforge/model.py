@@ -57,7 +57,12 @@ class DimensionSpec:
 
 @dataclass(frozen=True)
 class FactSpec:
-    """The fact table: carried columns, dimension keys and measures."""
+    """The fact table: carried columns, dimension keys and measures.
+
+    ``followers`` are (column, columns that follow from it) pairs: an order's
+    product decides its supplier, category and stock.  They change without the
+    order, so the warehouse keeps them beside the fact, once per value.
+    """
 
     name: str
     carried: tuple[str, ...]
@@ -65,6 +70,12 @@ class FactSpec:
     measures: tuple[str, ...]
     incremental_column: str
     load_time_column: str = "dtCarga"
+    followers: tuple[tuple[str, tuple[str, ...]], ...] = ()
+
+    @property
+    def source_columns(self) -> list[str]:
+        """Silver columns, and those that others follow from."""
+        return self.silver_columns + [c for c, _ in self.followers if c not in self.silver_columns]
 
     @property
     def silver_columns(self) -> list[str]:
@@ -111,6 +122,12 @@ class StarModel:
             + [d.surrogate_key for d in self.gold_key_dimensions]
         )
 
+    @property
+    def gold_followers(self) -> dict[str, list[str]]:
+        """The fact's followers with surrogate keys in place of natural keys."""
+        surrogates = {d.natural_key: d.surrogate_key for d in self.gold_key_dimensions}
+        return {key: [surrogates.get(c, c) for c in columns] for key, columns in self.fact.followers}
+
 
 CUSTOMERS = DimensionSpec(
     name="dim_clientes",
@@ -216,6 +233,10 @@ ORDER_FACT = FactSpec(
         "units_on_order",
     ),
     incremental_column="order_date",
+    followers=(
+        ("ship_via", ("shipper_id",)),
+        ("product_id", ("supplier_id", "category_id", "units_in_stock", "units_on_order")),
+    ),
 )
 
 ORDER_STAR = StarModel(

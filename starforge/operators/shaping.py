@@ -104,21 +104,25 @@ def current_tables_for_dates(raw, dates: DataFrame, date_col: str = "order_date"
     return tables
 
 
+def order_rows(current: dict[str, DataFrame]) -> DataFrame:
+    """Current orders with their current lines: what an order itself says, without looked-up columns."""
+    orders = current["orders"].select(
+        "order_id", "order_date", "customer_id", "employee_id", "ship_via", "freight", "shipped_date"
+    )
+    lines = current["order_details"].select("order_id", "product_id", "unit_price", "quantity", "discount")
+    return orders.join(lines, "order_id", "left")
+
+
 def denormalize_orders(current: dict[str, DataFrame], hot_products=None) -> DataFrame:
-    """Wide order rows (keys and measures) from the current tables.
+    """Wide order rows (keys and measures, then ``ship_via``) from the current tables.
 
     ``hot_products`` (from :func:`hot_key_buckets` on the line table, or a
     function computing it on demand) lets the product lookup salt products
     that hold a large share of all lines when products are too many to
     broadcast.
     """
-    orders = current["orders"].select(
-        "order_id", "order_date", "customer_id", "employee_id", "ship_via", "freight", "shipped_date"
-    )
-    lines = current["order_details"].select("order_id", "product_id", "unit_price", "quantity", "discount")
-    wide = orders.join(lines, "order_id", "left")
     shippers = current["shippers"].select("shipper_id")
-    wide = lookup_join(wide, shippers, "ship_via", "shipper_id", "left", hot=None)
+    wide = lookup_join(order_rows(current), shippers, "ship_via", "shipper_id", "left", hot=None)
     products = current["products"].select(
         "product_id",
         F.col("supplier_id"),
@@ -128,7 +132,7 @@ def denormalize_orders(current: dict[str, DataFrame], hot_products=None) -> Data
         "units_on_order",
     )
     wide = lookup_join(wide, products, "product_id", "product_id", "left", hot=hot_products)
-    return wide.select(*WIDE_COLUMNS)
+    return wide.select(*WIDE_COLUMNS, "ship_via")
 
 
 def member_table(wide: DataFrame, source: DataFrame, dim: DimensionSpec) -> DataFrame:
@@ -163,7 +167,7 @@ def star_split(
     Callers that evaluate several outputs should materialize ``wide`` first
     (see :func:`starforge.plans.silver.split_star`) so it is computed once.
     """
-    out = {model.fact.name: silver_fact(wide, model.fact)}
+    out = {model.fact.name: wide.select(*model.fact.source_columns)}
     for dim in model.dimensions:
         out[dim.name] = member_table(wide, current[dim.source], dim)
     return out

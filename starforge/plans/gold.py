@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.model import ORDER_STAR, REJECT_ORDER, StarModel
 from starforge.operators import calendar, facts, shaping
+from starforge.operators.joins import lookup_join
 from starforge.operators.scd import upsert_dimension
 from starforge.plans.silver import wide_orders
 from starforge.session import scratch_path, materialize
@@ -231,6 +232,7 @@ class Gold:
             model.fact.name,
             model.fact.incremental_column,
             model.gold_fact_columns + [model.fact.load_time_column],
+            model.gold_followers,
         )
 
     def dimensions(self) -> dict[str, DataFrame] | None:
@@ -247,13 +249,40 @@ class Gold:
             out[dim.name] = self.store.read(dim.name)
         return out
 
-    def load_fact(self, silver_fact: DataFrame, run_ts: dt.datetime, touched: DataFrame | None = None) -> DataFrame:
+    def followers(self, silver_fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """What follows from each product and carrier in the fact's rows, as surrogate keys and measures.
+
+        Values whose followers include an unknown member are left out: their rows are rejected.
+        """
+        found = {}
+        for key, columns in self.model.fact.followers:
+            values = silver_fact.select(key, *columns).distinct()
+            known = F.lit(True)
+            for dim in self.model.gold_key_dimensions:
+                if dim.natural_key in columns:
+                    keys = dims[dim.name].select(dim.natural_key, dim.surrogate_key)
+                    values = lookup_join(values, keys, dim.natural_key, dim.natural_key, null_safe=True)
+                    known = known & F.col(dim.surrogate_key).isNotNull()
+            found[key] = values.where(known)
+        return found
+
+    def load_fact(
+        self,
+        silver_fact: DataFrame,
+        run_ts: dt.datetime,
+        touched: DataFrame | None = None,
+        whole_fact: DataFrame | None = None,
+    ) -> DataFrame:
         """Resolve keys against the stored dimensions and load by order date.
 
         Keys are attached with left lookups in one pass; rows missing a key
         are counted by an observation while the fact is written and left
         out of it.  Only when that count is above zero are the unresolved
         rows computed again and kept in the table ``fact_rejects``.  Returns the loaded batch (lazily).
+
+        Suppliers, categories, stock and shippers of rows already stored are
+        brought up to date too: for all products and carriers in
+        ``whole_fact``, or else for those in the batch.
         """
         dims = self.dimensions()
         if dims is None:
@@ -262,8 +291,8 @@ class Gold:
         missing = facts.unresolved(self.model)
         observation = Observation("fact_load")
         observed = joined.observe(observation, F.count_if(missing).alias("rejected"))
-        keyed = observed.filter(~missing).select(*self.model.gold_fact_columns)
-        batch = facts.stamp_load_time(keyed, run_ts, self.model.fact.load_time_column)
+        batch = facts.stamp_load_time(observed.filter(~missing), run_ts, self.model.fact.load_time_column)
+        self.fact_store.follow(self.followers(silver_fact if whole_fact is None else whole_fact, dims))
         self.fact_store.load(batch, touched)
         if observation.get["rejected"] or self.store.exists(REJECTS):
             self.write_rejects(silver_fact, dims, run_ts)

@@ -35,7 +35,7 @@ def wide_orders(raw: RawLayer) -> tuple[DataFrame, dict[str, DataFrame]]:
 
 def denormalize_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Current orders joined with their current lines, shipper and product."""
-    return wide_orders(RawLayer(spark, raw_dir))[0]
+    return wide_orders(RawLayer(spark, raw_dir))[0].select(*shaping.WIDE_COLUMNS)
 
 
 def silver_tables(raw: RawLayer, model: StarModel = ORDER_STAR) -> dict[str, DataFrame]:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.operators.joins import lookup_join
 from starforge.session import materialize, scratch_path
 from starforge.sources.files import read_if_exists
 
@@ -127,14 +128,30 @@ class FactStore:
     empty a date, so dates that lose all their rows (their orders moved to
     another date) are listed in the small table ``<table>_emptied_dates``, and
     readers leave them out until the date is written again.
+
+    ``followers`` maps a column to the columns that follow from it.  Those can
+    change for rows of any date, so they aren't stored with the rows but once
+    per value in the small tables ``<table>_by_<column>``, which :meth:`follow`
+    updates and :meth:`read` joins.
     """
 
-    def __init__(self, store: TableStore, table: str, date_column: str, columns: list[str]):
+    def __init__(
+        self,
+        store: TableStore,
+        table: str,
+        date_column: str,
+        columns: list[str],
+        followers: dict[str, list[str]] | None = None,
+    ):
         self.store = store
         self.spark = store.spark
         self.table = table
         self.date_column = date_column
         self.columns = columns
+        self.followers = followers or {}
+        following = {c for names in self.followers.values() for c in names}
+        own = [c for c in columns if c not in following]
+        self.stored_columns = own + [c for c in self.followers if c not in own]
         self.emptied_table = f"{table}_emptied_dates"
 
     def exists(self) -> bool:
@@ -149,12 +166,30 @@ class FactStore:
         if emptied is not None:
             gone = emptied.select(F.col(self.date_column).alias("_gone"))
             df = df.join(gone, F.col(self.date_column).eqNullSafe(F.col("_gone")), "left_anti")
+        for key in self.followers:
+            df = lookup_join(df, self.store.read(f"{self.table}_by_{key}"), key, key, null_safe=True)
         return df.select(*self.columns)
 
+    def follow(self, values: dict[str, DataFrame]) -> None:
+        """Store the current followers of each value; values not given keep theirs.
+
+        Call it before loading rows, so that readers find the followers of every row.
+        """
+        for key, columns in self.followers.items():
+            table = f"{self.table}_by_{key}"
+            current, stored = values[key].select(key, *columns), self.store.read(table)
+            if stored is not None:
+                current = materialize(current)
+                given = current.select(F.col(key).alias("_given"))
+                current = current.unionByName(
+                    stored.join(given, stored[key].eqNullSafe(given["_given"]), "left_anti")
+                )
+            self.store.write(table, current)
+
     def stage(self, batch: DataFrame) -> DataFrame:
         """Write ``batch`` to a fresh scratch folder and return it read back."""
         staged = scratch_path(self.spark, "fact-stage")
-        batch.select(*self.columns).write.mode("errorifexists").parquet(staged)
+        batch.select(*self.stored_columns).write.mode("errorifexists").parquet(staged)
         return self.spark.read.parquet(staged)
 
     def _partitioned(self, df: DataFrame):
@@ -184,7 +219,7 @@ class FactStore:
         """
         if not self.exists():
             path = self.store.new_path(self.table, 1)
-            self._partitioned(batch.select(*self.columns)).mode("errorifexists").parquet(path)
+            self._partitioned(batch.select(*self.stored_columns)).mode("errorifexists").parquet(path)
             self.store.publish(self.table, path, 1)
             return
         staged = self.stage(batch)

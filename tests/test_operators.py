@@ -318,11 +318,11 @@ def test_gold_load_keeps_unresolved_rows_aside(spark):
         members[d.name] = spark.createDataFrame([(val,) + (None,) * len(d.attribute_names)], f"{d.natural_key} {dtype}, {cols}")
     gold.load_dimensions(members)
     fact = spark.createDataFrame(
-        [(1, dt.date(2020, 1, 1), "C1", 1, 1, 1, 1, 1, None, None, None, 1, 0.0, 1, 1),
-         (2, dt.date(2020, 1, 1), "C9", 1, 1, 1, 1, 1, None, None, None, 1, 0.0, 1, 1)],
+        [(1, dt.date(2020, 1, 1), "C1", 1, 1, 1, 1, 1, None, None, None, 1, 0.0, 1, 1, 1),
+         (2, dt.date(2020, 1, 1), "C9", 1, 1, 1, 1, 1, None, None, None, 1, 0.0, 1, 1, 1)],
         "order_id long, order_date date, customer_id string, employee_id long, shipper_id long, product_id long, "
         "supplier_id long, category_id long, shipped_date date, freight decimal(18,2), unit_price decimal(18,2), "
-        "quantity int, discount float, units_in_stock int, units_on_order int",
+        "quantity int, discount float, units_in_stock int, units_on_order int, ship_via long",
     )
     gold.load_fact(fact, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
     assert [r["order_id"] for r in gold.fact_store.read().collect()] == [1]

@@ -10,11 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import joins
+from starforge.plans.sql import load
 from starforge.plans.warehouse import RefreshInterrupted, Warehouse
 from starforge.sinks.store import FactStore, TableStore
 from starforge.sources import api, feed
 from starforge.sources.raw import RawLayer
 
+from .conftest import assert_same_rows, duck
+
 DAY = dt.date(2020, 1, 1)
 
 
@@ -57,6 +60,18 @@ def test_refresh_recovers_from_a_stop_at_each_step(spark, sf001, tmp_path):
     assert warehouse.refresh(raw, raw.table("landed_files")).count() == 0
 
 
+def test_second_refresh_brings_every_date_up_to_date(spark, sf001, tmp_path):
+    cutoff = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    raw = RawLayer(spark, sf001)
+    listing = raw.table("landed_files")
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.refresh(raw.before(cutoff), listing.where(F.col("modified_at") < F.lit(cutoff)))
+    warehouse.refresh(raw, listing)
+    fact = warehouse.fact_with_natural_keys()
+    assert_same_rows(fact, duck(sf001), load("silver_order_fact"))
+    assert_same_rows(warehouse.silver_fact.read().select(*fact.columns), duck(sf001), load("silver_order_fact"))
+
+
 def test_many_hot_keys_and_a_hot_null(spark):
     big = spark.range(60_000).select(F.when(F.col("id") >= 20_000, None).otherwise(F.col("id")).alias("k"), "id")
     big = big.unionByName(big.where("k is not null"))
