@@ -94,6 +94,13 @@ def rejected_rows(
     return out.select(*cols, unmatched.alias("unmatched")).filter(F.size("unmatched") > 0)
 
 
+def rows_without_members(fact: DataFrame, dims: dict[str, DataFrame], model: StarModel = ORDER_STAR) -> DataFrame:
+    """Fact rows with a key that its stored dimension lacks, and the names of those dimensions."""
+    failed = [F.when(F.col(d.surrogate_key).isNull(), F.lit(d.name)) for d in model.flatten_dimensions]
+    named = attach_surrogates(fact, dims, model).where(unresolved(model))
+    return named.select(*fact.columns, F.array_compact(F.array(*failed)).alias("failed_dimensions"))
+
+
 def stamp_load_time(fact: DataFrame, run_ts: dt.datetime, column: str = "dtCarga") -> DataFrame:
     """Add the run's load time to every row."""
     return fact.withColumn(column, F.lit(run_ts).cast("timestamp"))

@@ -10,6 +10,7 @@ null-safely, so the all-NULL unknown member is a member like any other.
 * :func:`scd1_update`      overwrite tracked columns of changed members
 * :func:`continue_surrogates` number new members after the stored maximum
 * :func:`upsert_dimension` update plus insert; never deletes
+* :func:`attribute_changes` every tracked value that a run of snapshots overwrites
 
 Every operator is a join on the natural key; none collects data.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.compare import any_changed
@@ -121,3 +122,50 @@ def upsert_dimension(stored: DataFrame | None, batch: DataFrame, dim: DimensionS
     fresh = new_members(batch.select(*dim.member_columns), stored, nk)
     numbered = continue_surrogates(fresh, nk, sk, max_surrogate_value(stored, sk))
     return updated.select(*columns).unionByName(numbered.select(*columns))
+
+
+def one_per_key(rows: DataFrame, key: str, origin: str, precedence: Sequence[str] | None = None) -> DataFrame:
+    """One whole row per key (NULL is one key): that of the origin named first in ``precedence``.
+
+    Without a precedence a repeated key raises an error, since it would
+    multiply the rows of every lookup.
+    """
+    if precedence is None:
+        repeated = rows.groupBy(key).count().where("count > 1").first()
+        if repeated:
+            raise ValueError(f"{key} {repeated[key]!r} occurs {repeated['count']} times; name a precedence")
+        return rows
+    others = [c for c in rows.columns if c != key]
+    rank = F.array_position(F.array(*[F.lit(p) for p in precedence]), F.col(origin))
+    first = rows.groupBy(key).agg(F.min(F.struct(rank.alias("_rank"), *others)).alias("_first"))
+    return first.select(*[F.col(c) if c == key else F.col(f"_first.{c}").alias(c) for c in rows.columns])
+
+
+def attribute_changes(history: DataFrame, dim: DimensionSpec, version: str = "landed_at") -> DataFrame:
+    """One row per snapshot, member and tracked column whose value differs from the member's previous one.
+
+    An update stores every tracked value, so a member's stored state is its row
+    in the last snapshot that had it.  NULL differs from any value; a member's
+    first snapshot changes nothing.
+    """
+    sources = {name: source for name, source in dim.attributes if name in dim.tracked}
+    before = Window.partitionBy(dim.source_key).orderBy(version)
+    compared = history.select(
+        F.col(dim.source_key).cast("string").alias("natural_key"),
+        F.col(version).alias("refreshed_at"),
+        F.lag(F.lit(True)).over(before).alias("_stored"),
+        F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("column_name"),
+                    F.lag(source).over(before).cast("string").alias("old_value"),
+                    F.col(source).cast("string").alias("new_value"),
+                )
+                for name, source in sources.items()
+            ]
+        ).alias("_values"),
+    )
+    changed = F.filter("_values", lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return compared.where("_stored").select(
+        F.lit(dim.name).alias("dimension"), "natural_key", "refreshed_at", F.inline(changed)
+    )

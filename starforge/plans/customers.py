@@ -8,6 +8,8 @@ batch, and the replay applies every snapshot in landing order.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from starforge.model import CUSTOMERS
 from starforge.operators import scd
 from starforge.operators.surrogates import assign_surrogates, max_surrogate
 from starforge.operators.versions import current_snapshot_rows, snapshot_numbers
+from starforge.plans import landing
 from starforge.session import scratch_path, materialize
 from starforge.sinks.store import TableStore
 from starforge.sources.raw import RawLayer
@@ -129,3 +132,18 @@ def replay_snapshot_upserts(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     numbered = assign_surrogates(members, ["_first", DIM.natural_key], DIM.surrogate_key)
     return numbered.select(*MEMBER_COLUMNS, DIM.surrogate_key)
+
+
+def load_customers_all_feeds(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    precedence: tuple[str, ...] | None = ("database", "api"),
+) -> DataFrame:
+    """Load one customer dimension from the database and the API; a customer in both keeps the first feed's row."""
+    dim = replace(DIM, attributes=DIM.attributes + (("feed", "feed"),), tracked=DIM.tracked + ("city", "feed"))
+    stacked = landing.stacked_customer_feeds(spark, raw_dir).select(*dim.member_columns)
+    members = materialize(scd.one_per_key(stacked, dim.natural_key, "feed", precedence))
+    store = TableStore(spark, warehouse_dir or scratch_path(spark, "warehouse"))
+    store.write(dim.name, scd.upsert_dimension(store.read(dim.name), members, dim))
+    return store.read(dim.name)

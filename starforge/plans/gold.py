@@ -150,8 +150,8 @@ def cutoff_batches(raw: RawLayer, cutoff: dt.datetime) -> tuple[DataFrame, DataF
     full-data silver fact rows of orders whose current header landed at or
     after ``cutoff``.
     """
-    stored = shaping.silver_fact(wide_orders(raw.before(cutoff))[0])
-    full = shaping.silver_fact(wide_orders(raw)[0])
+    stored = wide_orders(raw.before(cutoff))[0].select(*ORDER_STAR.fact.source_columns)
+    full = wide_orders(raw)[0].select(*ORDER_STAR.fact.source_columns)
     late = (
         shaping.current_orders(raw.oltp("orders"))
         .filter(F.col("landed_at") >= F.lit(cutoff))
@@ -302,7 +302,7 @@ class Gold:
 
     def write_rejects(self, silver_fact: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime) -> None:
         """Keep the rows that did not resolve, with their failing dimensions, in place of those of the same run."""
-        rejects = facts.rejected_rows(silver_fact, dims, self.model, unknown_member=True)
+        rejects = facts.rows_without_members(silver_fact.select(*self.model.fact.silver_columns), dims, self.model)
         rejects = facts.stamp_load_time(rejects, run_ts, self.model.fact.load_time_column)
         earlier = self.store.read(REJECTS)
         if earlier is not None:

@@ -18,6 +18,7 @@ from starforge.session import RECOMMENDED_CONF
 
 TABLES = (
     "oltp_orders",
+    "oltp_order_redates",
     "oltp_order_details",
     "oltp_customers",
     "oltp_products",

@@ -327,4 +327,4 @@ def test_gold_load_keeps_unresolved_rows_aside(spark):
     gold.load_fact(fact, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
     assert [r["order_id"] for r in gold.fact_store.read().collect()] == [1]
     rejects = gold.store.read("fact_rejects").collect()
-    assert [(r["order_id"], r["unmatched"]) for r in rejects] == [(2, ["customer"])]
+    assert [(r["order_id"], r["failed_dimensions"]) for r in rejects] == [(2, ["dim_clientes"])]
