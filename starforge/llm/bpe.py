@@ -70,7 +70,9 @@ class ByteBpe:
         """Ids (32-bit) of a piece of text that starts and ends where words do."""
         if piece.isascii() and piece.isprintable():
             words = [piece] if piece[1:].isalpha() and piece[0] in LETTERS_OR_SPACE else WORDS.findall(piece)
-            words = [w.replace(" ", self.symbols[0x20]) for w in words]  # the others stand for themselves
+            if len(words) > 1:  # each is a piece too, often seen without the signs around it
+                return b"".join(map(self.known.__getitem__, words))
+            words = [piece.replace(" ", self.symbols[0x20])]  # the others stand for themselves
         elif COMMON.fullmatch(piece):
             words = ["".join([self.symbols[b] for b in w.encode()]) for w in WORDS.findall(piece)]
         else:
