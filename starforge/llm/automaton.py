@@ -33,15 +33,15 @@ TABLE_ENTRIES = 2_000_000
 
 
 class Remembered(dict):
-    """Results of ``compute`` by piece of text; starts afresh when it holds ``most``."""
+    """Results of ``compute`` by argument; starts afresh when it holds ``most``."""
 
     def __init__(self, compute: Callable, most: int = 500_000):
         self.compute, self.most = compute, most
 
-    def __missing__(self, piece: str):
+    def __missing__(self, key: str | int):
         if len(self) >= self.most:
             self.clear()
-        found = self[piece] = self.compute(piece)
+        found = self[key] = self.compute(key)
         return found
 
 
@@ -67,7 +67,7 @@ class MergeAutomaton:
         for i, t in tokens.items():
             self.matcher.add_word(t, (len(t), i))
         self.matcher.make_automaton()
-        self.table: dict[int, bool] = {}
+        self.table = Remembered(self.can_read, TABLE_ENTRIES)
 
     def priority(self, left: int, right: int) -> int:
         """When these two neighbours would merge; ``END`` if never."""
@@ -89,27 +89,35 @@ class MergeAutomaton:
                 until, right = min(until, b + 1), self.parts[right][0]
         return False
 
+    def can_read(self, arc: int) -> bool:
+        """The entry of the transition table for ``last token << 32 | next token``."""
+        return self.follows(arc >> 32, arc & 0xFFFFFFFF)
+
     def ends(self, word: str) -> list[int]:
         """The token that ends at each position of ``word``, ``-1`` for an unknown symbol."""
-        table = self.table
-        if len(table) > TABLE_ENTRIES:
-            table.clear()
-        found, done = [-1] * len(word), -1
+        table, found, done = self.table, [-1] * len(word), -1
         for end, (size, token) in self.matcher.iter(word):
             if end == done:
                 continue
-            if size <= end and (last := found[end - size]) >= 0:
-                arc = last << 32 | token
-                allowed = table.get(arc)
-                if allowed is None:
-                    allowed = table[arc] = self.follows(last, token)
-                if not allowed:
-                    continue
+            if size <= end and (last := found[end - size]) >= 0 and not table[last << 32 | token]:
+                continue
             found[end], done = token, end
         return found
 
     def encode(self, word: str) -> list[int]:
-        """Token ids of ``word``; an unknown symbol gives ``-1``."""
+        """Token ids of ``word``; an unknown symbol gives ``-1``.
+
+        Taking the longest token each time is right if the table allows all its
+        arcs, since only one sequence is accepted.
+        """
+        table, out, at, last = self.table, [], 0, -1
+        for end, (size, token) in self.matcher.iter_long(word):
+            if end + 1 - size != at or at and not table[last << 32 | token]:
+                break
+            out.append(token)
+            at, last = end + 1, token
+        if at == len(word):
+            return out
         found, at, out, sizes = self.ends(word), len(word), [], self.sizes
         while at:
             token = found[at - 1]

@@ -32,6 +32,8 @@ from starforge.llm.corpus import limit_batches
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters that every Unicode version classes alike; texts with others are split by the tokenizer library.
 COMMON = re.compile(r"[\u0000-\u0557\u2000-\u206f\u20a0-\u20bf]*")
+#: The same words in printable ASCII text.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+| +(?!\S)| +")
 LETTERS_OR_SPACE = frozenset(" " + string.ascii_letters)
 #: A space belongs to the word after it.
 BEFORE_WORD = re.compile(r" (?=\S)")
@@ -69,7 +71,7 @@ class ByteBpe:
     def encode_piece(self, piece: str) -> bytes:
         """Ids (32-bit) of a piece of text that starts and ends where words do."""
         if piece.isascii() and piece.isprintable():
-            words = [piece] if piece[1:].isalpha() and piece[0] in LETTERS_OR_SPACE else WORDS.findall(piece)
+            words = [piece] if piece[1:].isalpha() and piece[0] in LETTERS_OR_SPACE else ASCII_WORDS.findall(piece)
             if len(words) > 1:  # each is a piece too, often seen without the signs around it
                 return b"".join(map(self.known.__getitem__, words))
             words = [piece.replace(" ", self.symbols[0x20])]  # the others stand for themselves
