@@ -45,9 +45,9 @@ def order_by_target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives the text back."""
     shared = bpe.load(spark, queries.tokenizer_path("byte_bpe_50k.json"))
-    ids = docs.select("doc_id", "source", "text", bpe.encoder(shared)(F.col("text")).alias("ids"))
-    same = bpe.decoder(shared)(F.col("ids")) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes_to_text"))
+    made = docs.select("doc_id", "source", "text", bpe.round_trip(shared)(F.col("text")).alias("made")).select("*", "made.*")
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return made.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes_to_text"))
 
 
 STAGES = [

@@ -28,6 +28,9 @@ import ahocorasick
 #: Priority of symbols that no merge makes, and of the time after all merges.
 BASE, END = -1, 1 << 60
 
+#: Symbols from which a word is read in one pass over all positions; each new start of a search copies the word.
+LONG_WORD = 500
+
 #: Entries kept in a transition table before it starts afresh.
 TABLE_ENTRIES = 2_000_000
 
@@ -67,6 +70,10 @@ class MergeAutomaton:
         for i, t in tokens.items():
             self.matcher.add_word(t, (len(t), i))
         self.matcher.make_automaton()
+        self.shorter = {}  # the longest other token that a token starts with
+        for t, i in self.ids.items():
+            starts = (self.ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ids)
+            self.shorter[i] = next(starts, None)
         self.table = Remembered(self.can_read, TABLE_ENTRIES)
 
     def priority(self, left: int, right: int) -> int:
@@ -91,7 +98,7 @@ class MergeAutomaton:
 
     def can_read(self, arc: int) -> bool:
         """The entry of the transition table for ``last token << 32 | next token``."""
-        return self.follows(arc >> 32, arc & 0xFFFFFFFF)
+        return arc < 0 or self.follows(arc >> 32, arc & 0xFFFFFFFF)  # anything can follow an unknown symbol
 
     def ends(self, word: str) -> list[int]:
         """The token that ends at each position of ``word``, ``-1`` for an unknown symbol."""
@@ -104,20 +111,8 @@ class MergeAutomaton:
             found[end], done = token, end
         return found
 
-    def encode(self, word: str) -> list[int]:
-        """Token ids of ``word``; an unknown symbol gives ``-1``.
-
-        Taking the longest token each time is right if the table allows all its
-        arcs, since only one sequence is accepted.
-        """
-        table, out, at, last = self.table, [], 0, -1
-        for end, (size, token) in self.matcher.iter_long(word):
-            if end + 1 - size != at or at and not table[last << 32 | token]:
-                break
-            out.append(token)
-            at, last = end + 1, token
-        if at == len(word):
-            return out
+    def encode_in_one_pass(self, word: str) -> list[int]:
+        """The same as ``encode``, in time proportional to the length of the word."""
         found, at, out, sizes = self.ends(word), len(word), [], self.sizes
         while at:
             token = found[at - 1]
@@ -125,6 +120,39 @@ class MergeAutomaton:
             at -= sizes[token] if token >= 0 else 1
         return out[::-1]
 
+    def encode(self, word: str) -> list[int]:
+        """Token ids of ``word``; an unknown symbol gives ``-1``.
+
+        Reads the longest token each time.  Where the table lacks its arc, a
+        shorter one is read, or the last one is taken back.  Only one sequence of
+        tokens leads to a position, so one that led nowhere is not tried again.
+        """
+        if len(word) > LONG_WORD:
+            return self.encode_in_one_pass(word)
+        table, sizes, shorter, out, at, closed = self.table, self.sizes, self.shorter, [], 0, set()
+        while at < len(word):
+            for end, (size, token) in self.matcher.iter_long(word, at):
+                if end >= at + size:
+                    out += [-1] * (end + 1 - size - at)
+                    at = end + 1 - size
+                if end + 1 in closed or out and not table[out[-1] << 32 | token]:
+                    break
+                out.append(token)
+                at = end + 1
+            else:
+                return out + [-1] * (len(word) - at)
+            while True:
+                token = shorter.get(token)
+                if token is None:
+                    closed.add(at)
+                    token = out.pop()
+                    at -= sizes[token]
+                elif at + sizes[token] not in closed and (not out or table[out[-1] << 32 | token]):
+                    out.append(token)
+                    at += sizes[token]
+                    break
+        return out
+
 
 def merged_parts(word: str, ids: dict[str, int], born: dict[int, int]) -> list[str]:
     """Merge the symbols of ``word`` step by step and return the last two parts, or what remains.

@@ -133,3 +133,14 @@ def decoder(bpe) -> Callable[[Column], Column]:
         return pd.Series([None if i is None else one(i.tolist()) for i in ids], dtype=object)
 
     return decode
+
+
+def round_trip(bpe) -> Callable[[Column], Column]:
+    """Column function: text to its token ids and the text they decode to, without encoding twice."""
+
+    @pandas_udf("ids array<int>, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        ids = [bpe.value.encode(t) for t in texts]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [bpe.value.decode(i.tolist()) for i in ids]})
+
+    return both

@@ -112,12 +112,12 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode ``docs``; digests of the ids (joined by commas) and of the decoded text."""
     shared = bpe.load(docs.sparkSession, tokenizer_path("byte_bpe_50k.json"))
-    ids = docs.select("doc_id", bpe.encoder(shared)(F.col("text")).alias("ids"))
-    return ids.select(
+    made = docs.select("doc_id", bpe.round_trip(shared)(F.col("text")).alias("made")).select("doc_id", "made.*")
+    return made.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoder(shared)(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

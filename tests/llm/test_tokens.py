@@ -38,6 +38,15 @@ def test_encoding_equals_library_on_random_texts(folder):
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False), repr(text)
 
 
+def test_word_encoding_equals_one_pass_over_all_positions(folder):
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as f:
+        automaton = bpe.ByteBpe(f.read()).automaton
+    rng = random.Random(5)
+    words = ["".join(rng.choice("aebinrstĠ一") for _ in range(rng.randint(0, 25))) for _ in range(5000)]
+    for word in words + ["ab" * 200, "a" * 401, "-" * 401]:
+        assert automaton.encode(word) == automaton.encode_in_one_pass(word), word
+
+
 def test_prefix_counts_equal_library_on_random_texts(folder):
     path = f"{folder}/piece_bpe_32k.model"
     library, own = SentencePieceProcessor(model_file=path), token_counts.PrefixCounter(path)
@@ -50,6 +59,8 @@ def test_columns(spark, docs, none, rows, folder):
     shared = bpe.load(spark, f"{folder}/byte_bpe_50k.json")
     found = docs.select("doc_id", "text", bpe.encoder(shared)(F.col("text")).alias("made")).withColumn("back", bpe.decoder(shared)(F.col("made")))
     assert found.where(F.col("back") != F.coalesce("text", F.lit(""))).isEmpty()
+    both = docs.select("text", bpe.encoder(shared)(F.col("text")).alias("made"), bpe.round_trip(shared)(F.col("text")).alias("b"))
+    assert both.where("made != b.ids OR b.decoded != coalesce(text, '')").isEmpty()
     counter = token_counts.load(spark, f"{folder}/piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
     measured = docs.select("doc_id", token_counts.token_budget(F.col("text"), counter, 50).alias("m")).select("doc_id", "m.*").collect()
