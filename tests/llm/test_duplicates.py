@@ -76,6 +76,24 @@ def test_repeated_passages_go_and_the_first_stays(spark, docs, none):
     assert line_chunks.remove_repeated_chunks(none).columns == [*none.columns, "removed_chunks"]
 
 
+def test_passages_go_whole_after_different_short_lines(spark):
+    rng = random.Random(8)
+    line = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))  # made-up words, none of them twice
+    texts, expected = [], []
+    for lengths in [[60], [12, 60], [5] * 12, [7, 12, 5, 9, 8], [5, 4, 5], [9, 1, 5], *[[rng.randint(1, 12) for _ in range(9)] + [9] for _ in range(30)]]:
+        passage = "\n".join(line(n) for n in lengths)
+        for copy in range(2):
+            before, after = ("\n".join(line(rng.randint(1, 12)) for _ in range(rng.randint(1, 6))) for _ in range(2))
+            texts.append(f"{before}\n{passage}\n{after}")
+            expected.append(f"{before}\n{after}" if copy else texts[-1])
+    again = line(5)
+    texts += ["\n".join([again] * 9), f"\n{texts[0]}\n\n"]
+    expected += [f"{again}\n{again}", ""]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(frame).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 def test_chunks_join_to_the_text(rows):
     for _, text, _, _ in rows:
         if text is not None:
