@@ -1,10 +1,13 @@
 """Interleaving sources so that every stretch of a corpus has the target mix.
 
-Each source is cut into blocks of about equal size.  As in proportionate-fair
+Each source is put in a random order and cut into blocks of equal size; a document
+belongs to the block in which it begins.  As in proportionate-fair
 scheduling, block ``j`` of a source with weight ``w`` may not come before slot
 ``floor(j / w)`` and must come before slot ``ceil((j + 1) / w)``; filling each slot
 with the waiting block whose deadline is earliest keeps every source less than one
-block from its share at every point.
+block from its share at every point; in characters, less than one block and one
+document.  Blocks in which no document begins, since a long one runs through them,
+leave their slots empty.
 
 Weights are rounded to multiples of one part in ``PERIOD``, so the order of blocks
 repeats and only one period is worked out, whatever the size of the corpus.  When a
@@ -21,12 +24,14 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 #: Slots after which the order of sources repeats.
 PERIOD = 4096
+#: Ranges of hashes, as a power of two, in which the documents of a source are sorted.
+RANGE_BITS = 12
 
 
 def shares(weights: dict, period: int = PERIOD) -> dict:
@@ -96,22 +101,28 @@ def mix(
 
     ``weights`` maps sources to their target shares; without it they are the sources' sizes to the ``power``.
     """
-    size = F.coalesce(F.length(text_col), F.lit(0)) + 1
-    sizes = {r[0]: r[1] for r in docs.groupBy(source_col).agg(F.sum(size)).collect()}
+    size = (F.coalesce(F.length(text_col), F.lit(0)) + 1).cast("long")
+    key = F.xxhash64(F.lit("block"), F.col(id_col), F.col(text_col))
+    sized = docs.withColumns({"_size": size, "_key": key}).withColumn("_range", F.shiftrightunsigned("_key", 64 - RANGE_BITS).cast("int"))
+    begins: dict = {}
+    for source, part, n in sized.groupBy(source_col, "_range").agg(F.sum("_size")).collect():  # at most 2 ** RANGE_BITS for each source
+        begins.setdefault(source, np.zeros((1 << RANGE_BITS) + 1, np.int64))[part + 1] = n
+    begins = {s: np.cumsum(n) for s, n in begins.items()}
+    sizes = {s: int(n[-1]) for s, n in begins.items()}
     blocks = {s: -(-n // block_chars) for s, n in sizes.items()}
     stretches = plan(blocks, tempered(sizes, power) if weights is None else weights)
-    shared = docs.sparkSession.sparkContext.broadcast((blocks, stretches))
+    shared = docs.sparkSession.sparkContext.broadcast((begins, stretches))
 
     @pandas_udf("block long, slot long")
-    def place(sources: pd.Series, keys: pd.Series) -> pd.DataFrame:
-        count, runs = shared.value
+    def place(sources: pd.Series, ranges: pd.Series, before: pd.Series) -> pd.DataFrame:
+        starts, runs = shared.value
         sources = sources.astype(object).where(sources.notna(), None)
-        block, slot = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        block, slot = np.zeros(len(ranges), np.int64), np.zeros(len(ranges), np.int64)
         for source in set(sources):
             rows = np.flatnonzero([s == source for s in sources])
-            mine = keys.to_numpy(np.int64)[rows] % count[source]
-            begins = np.array([r[0] for r in runs[source]])
-            which = np.searchsorted(begins, mine, side="right") - 1
+            mine = (starts[source][ranges.to_numpy()[rows]] + before.to_numpy()[rows]) // block_chars
+            firsts = np.array([r[0] for r in runs[source]])
+            which = np.searchsorted(firsts, mine, side="right") - 1
             for i in set(which.tolist()):
                 first, start, order, period = runs[source][i]
                 on = mine[which == i] - first
@@ -119,5 +130,7 @@ def mix(
             block[rows] = mine
         return pd.DataFrame({"block": block, "slot": slot})
 
-    placed = place(F.col(source_col), F.xxhash64(F.lit("block"), F.col(id_col)))
-    return docs.withColumn("_placed", placed).select(*[docs[c] for c in docs.columns], "_placed.block", "_placed.slot")
+    earlier = Window.partitionBy(source_col, "_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    summed = sized.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    placed = summed.withColumn("_placed", place(F.col(source_col), F.col("_range"), F.col("_before")))
+    return placed.select(*docs.columns, "_placed.block", "_placed.slot")

@@ -78,3 +78,18 @@ def test_mix_keeps_all_rows_and_fills_every_slot_once(docs, none):
         taken += [s + (b - f) // len(o) * p + int(o[(b - f) % len(o)]) for (f, s, o, p), e in zip(runs, ends) for b in range(f, e)]
     assert sorted(taken) == list(range(sum(blocks.values())))
     assert mixing.mix(none).count() == 0
+
+
+def test_every_stretch_is_within_a_block_and_a_document_of_the_target(spark):
+    rng = random.Random(4)
+    sizes = [min(int(rng.paretovariate(1.1) * 100), 20_000) for _ in range(6000)]
+    made = spark.createDataFrame([(i, "ab"[i % 2], "x" * (n - 1)) for i, n in enumerate(sizes)], "doc_id long, source string, text string")
+    rows = mixing.mix(made, {"a": 1.0, "b": 1.0}, block_chars=5000).select("doc_id", "source", "slot").collect()
+    for source in "ab":
+        placed = sorted((r.slot, sizes[r.doc_id]) for r in rows if r.source == source)
+        both = 2 * min(-(-sum(sizes[i::2]) // 5000) for i in (0, 1))  # slots until one source runs out
+        total = at = 0
+        for slot in range(both):
+            assert abs(total - slot * 5000 / 2) < 5000 + max(sizes)
+            while at < len(placed) and placed[at][0] == slot:
+                total, at = total + placed[at][1], at + 1
