@@ -38,16 +38,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def order_by_target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The same documents in the order of their slots in the mix."""
-    return mixing.mix(docs.select(*COLUMNS)).orderBy("slot", F.xxhash64("doc_id")).select(*COLUMNS)
+    """The same documents with their ``slot`` in the mix; files may be read in any order, so the column holds it."""
+    return mixing.mix(docs.select(*COLUMNS)).select(*COLUMNS, "slot")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and whether decoding them gives the text back."""
+    """Token ids of each document in the order of the mix, and whether decoding them gives the text back."""
     shared = bpe.load(spark, queries.tokenizer_path("byte_bpe_50k.json"))
-    made = docs.select("doc_id", "source", "text", bpe.round_trip(shared)(F.col("text")).alias("made")).select("*", "made.*")
+    ordered = docs.select("slot", "doc_id", "source", "text").orderBy("slot", F.xxhash64("doc_id"))
+    made = ordered.select("slot", "doc_id", "source", "text", bpe.round_trip(shared)(F.col("text")).alias("made")).select("*", "made.*")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return made.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes_to_text"))
+    return made.select("slot", "doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes_to_text"))
 
 
 STAGES = [
