@@ -32,9 +32,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; one of several rows with that id."""
-    others = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(others, "doc_id", "left_anti").select(*COLUMNS)
+    """One row of each group of near-duplicates: that with the smallest id; rows without an id only stay if none has one."""
+    keyed = docs.select(*COLUMNS, F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*COLUMNS).alias("row")).alias("key"))
+    first = simhash.near_duplicates(keyed, id_col="key").where("key = component_id").select("key").distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)  # rows with one key are identical
 
 
 def order_by_target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
