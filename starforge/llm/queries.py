@@ -30,8 +30,7 @@ def score_against_target(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("in_target", F.lit(True))
     marked = docs.join(good.hint("merge"), "doc_id", "left")  # the labels grow with the corpus, so they're never broadcast
-    model = spark.sparkContext.broadcast(scoring.fit(marked.select("text", "in_target")))
-    return docs.select("doc_id", scoring.losses(F.col("text"), model).alias("s")).select("doc_id", "s.*")
+    return scoring.score(marked)
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,124 +1,105 @@
 """Cross-entropy difference of documents between a target and a background corpus.
 
-Two bigram models with interpolated Kneser-Ney smoothing share one vocabulary:
-the corpus's most frequent words and one entry for all others.  The background is
-counted over every document and scaled to the size of the target, so that neither
-model has the advantage of more data.  A document's score is the mean, over its
-words, of target loss minus background loss: the lower, the more it resembles the
-target.
-
-Both models and their difference are square tables of the vocabulary, so what
-reaches a worker has a fixed size while the counts follow the corpus.  Null and
-empty texts have no words and score 0.  Without a target text, or with an empty
-table, all scores are 0.
+Two bigram models with interpolated Kneser-Ney smoothing share the vocabulary of all
+words in the corpus.  The background is counted over every document.  Discounts are
+taken off whole counts, and only their proportions enter the models.  A document's
+score is the mean, over its words, of target loss minus background loss: the lower,
+the more it resembles the target.
+
+Counts and losses of word pairs are tables that grow with the corpus; documents are
+scored by joining their own pairs to them, so no worker holds a whole model.  Words
+are compared by 64-bit hashes.  Null and empty texts have no words and score 0.
+Without a target text, all losses are 0.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from starforge.llm.corpus import limit_batches
+from starforge.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+@lru_cache(1 << 18)
+def word_hash(word: str) -> int:
+    return xxhash.xxh64_intdigest(word.encode())
+
+
+def pairs_of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct pairs of a word and the one before it, and their counts; 0 stands before the first word."""
+    ids = np.array([0, *map(word_hash, words(text))], np.uint64)
+    _, at, n = np.unique(ids[:-1] * MIX ^ ids[1:], return_index=True, return_counts=True)
+    return ids[:-1][at].view(np.int64), ids[1:][at].view(np.int64), n
+
+
+def document_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        counts: Counter[str] = Counter()
-        for text in batch["text"]:
-            counts.update(words(text))
-        if counts:
-            yield pd.DataFrame({"word": counts.keys(), "n": counts.values()})
-
-
-def shared_vocabulary(docs: DataFrame, size: int) -> dict[str, int]:
-    """Ids of the most frequent words over all documents; 0 stands for every other word and for the start."""
-    counts = docs.select("text").mapInPandas(word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size - 1).collect()
-    return {row.word: i for i, row in enumerate(top, 1)}
-
-
-def pair_keys(text: str | None, vocabulary: dict[str, int]) -> np.ndarray:
-    """Cell of each word, with the word before it, in a square table."""
-    get = vocabulary.get
-    ids = np.array([0, *[get(w, 0) for w in words(text)]], np.int64)
-    return ids[:-1] * (len(vocabulary) + 1) + ids[1:]
-
-
-def pair_counts(docs: DataFrame, vocabulary) -> np.ndarray:
-    """Bigram counts of ``text`` over all rows (``in_target`` false, true) as two square tables."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for target, texts in batch.groupby("in_target")["text"]:
-                cells = np.concatenate([pair_keys(t, vocabulary.value) for t in texts])
-                cell, n = np.unique(cells, return_counts=True)
-                yield pd.DataFrame({"in_target": bool(target), "cell": cell, "n": n})
-
-    size = len(vocabulary.value) + 1
-    found = docs.select("text", "in_target").mapInPandas(count, "in_target boolean, cell long, n long")
-    sums = found.groupBy("in_target", "cell").agg(F.sum("n").alias("n")).toArrow()  # at most two for each cell
-    in_target, cell, n = (c.to_numpy() for c in sums.columns)
-    tables = np.zeros((2, size * size), np.float64)
-    tables[in_target.astype(int), cell] = n
-    return tables.reshape(2, size, size)
-
-
-def log_likelihoods(pairs: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each word (column) after each word (row), by interpolated Kneser-Ney."""
-    size = len(pairs)
-    follows = np.minimum(pairs, 1).sum(0)  # words that a word follows
-    lower = np.maximum(follows - DISCOUNT, 0) + (DISCOUNT * (follows > 0).sum() + 1) / size
-    lower /= lower.sum()
-    total = pairs.sum(1, keepdims=True)
-    kept = np.maximum(pairs - DISCOUNT, 0)
-    left = np.where(total > 0, (total - kept.sum(1, keepdims=True)) / np.maximum(total, 1e-9), 1.0)
-    return np.log(kept / np.maximum(total, 1e-9) + left * lower)
-
-
-def fit(docs: DataFrame, vocabulary_size: int = 2048) -> dict:
-    """Loss differences of ``docs`` (``text``, ``in_target``): ``vocabulary`` and a square table ``difference``."""
+        found = [pairs_of(t) for t in batch.pop("text")]
+        rows = batch.iloc[np.repeat(np.arange(len(batch)), [len(n) for _, _, n in found])]
+        if len(rows):
+            first, second, n = (np.concatenate(c) for c in zip(*found))
+            yield rows.assign(first=first, second=second, n=n)
+
+
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """Loss of each word pair in both models, from its counts ``background`` and ``target``."""
+    models = ("target", "background")
+    seen = {m: F.count_if(F.col(m) > 0) for m in models}
+    before = pairs.groupBy("first").agg(*[F.sum(m).alias(f"{m}_total") for m in models], *[seen[m].alias(f"{m}_kinds") for m in models])
+    after = materialize(pairs.groupBy("second").agg(*[seen[m].alias(f"{m}_follows") for m in models]))
+    sums = after.agg(F.count("*").alias("size"), *[f(F.col(f"{m}_follows")).alias(f"{m}_{n}") for m in models for n, f in (("sum", F.sum), ("words", lambda c: F.count_if(c > 0)))]).first()
+
+    def loss(m: str) -> Column:
+        if not sums[f"{m}_sum"]:
+            return F.lit(0.0)
+        rest = (DISCOUNT * sums[f"{m}_words"] + 1) / sums["size"]
+        lower = (F.greatest(F.col(f"{m}_follows") - DISCOUNT, F.lit(0.0)) + rest) / (sums[f"{m}_sum"] + 1)
+        total = F.col(f"{m}_total")
+        kept = F.greatest(F.col(m) - DISCOUNT, F.lit(0.0))
+        return -F.log(F.when(total > 0, (kept + DISCOUNT * F.col(f"{m}_kinds") * lower) / total).otherwise(lower))
+
+    found = pairs.join(before, "first").join(after, "second")
+    if not sums["target_sum"]:
+        return found.select("first", "second", F.lit(0.0).alias("target_loss"), F.lit(0.0).alias("background_loss"))
+    return found.select("first", "second", *[loss(m).alias(f"{m}_loss") for m in models])
+
+
+def score(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``id_col, n_words, target_loss, background_loss, difference`` (means per word) of ``docs`` (``text``, ``in_target``)."""
     limit_batches(docs.sparkSession)
-    docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    vocabulary = shared_vocabulary(docs, vocabulary_size)
-    ordinary, target = pair_counts(docs, docs.sparkSession.sparkContext.broadcast(vocabulary))
-    background = ordinary + target
-    if not target.sum():
-        return {"vocabulary": vocabulary, "target": np.zeros(target.shape, np.float32), "background": np.zeros(target.shape, np.float32)}
-    background *= target.sum() / background.sum()
-    return {
-        "vocabulary": vocabulary,
-        "target": -log_likelihoods(target).astype(np.float32),
-        "background": -log_likelihoods(background).astype(np.float32),
-    }
-
-
-def losses(text: Column, model) -> Column:
-    """Struct ``n_words, target_loss, background_loss, difference`` (means per word); ``model`` is broadcast."""
-
-    @pandas_udf("n_words long, target_loss double, background_loss double, difference double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        m = model.value
-        target, background = m["target"].ravel(), m["background"].ravel()
-        rows = []
-        for text in texts:
-            cells = pair_keys(text, m["vocabulary"])
-            n = max(len(cells), 1)
-            a, b = float(target[cells].sum(dtype=np.float64)) / n, float(background[cells].sum(dtype=np.float64)) / n
-            rows.append((len(cells), a, b, a - b))
-        return pd.DataFrame(rows, columns=["n_words", "target_loss", "background_loss", "difference"])
-
-    return score(text)
+    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, "text").alias("key"), "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
+    counts = "first long, second long, n long"
+    marked = keyed.select("in_target", "text").mapInPandas(document_pairs, f"in_target boolean, {counts}")
+    in_target = F.when(F.col("in_target"), F.col("n")).otherwise(0)
+    pairs = materialize(marked.groupBy("first", "second").agg(F.sum("n").alias("background"), F.sum(in_target).alias("target")))
+    id_type = keyed.schema["id"].dataType.simpleString()
+    own = keyed.select("id", "key", "text").mapInPandas(document_pairs, f"id {id_type}, key long, {counts}")
+    n, copies = F.sum("n"), F.sum(F.when(F.col("first") == 0, F.col("n")))  # each copy of a row has one first word
+    means = [(F.sum(F.col("n") * F.col(c)) / n).alias(c) for c in ("target_loss", "background_loss")]
+    scored = own.join(pair_losses(pairs), ["first", "second"]).groupBy("id", "key").agg((n / copies).cast("long").alias("n_words"), *means)
+    scored = scored.withColumnsRenamed({"id": "_id", "key": "_key"})
+    found = keyed.select("id", "key").join(scored, (F.col("key") == F.col("_key")) & F.col("id").eqNullSafe(F.col("_id")), "left")
+    target, background = (F.coalesce(c, F.lit(0.0)) for c in ("target_loss", "background_loss"))
+    return found.select(
+        F.col("id").alias(id_col),
+        F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
+        target.alias("target_loss"),
+        background.alias("background_loss"),
+        (target - background).alias("difference"),
+    )

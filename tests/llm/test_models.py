@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,15 +45,40 @@ def test_toxicity_of_held_out_texts(spark, docs):
 
 
 def test_target_like_texts_lose_less(spark, docs, none, rows):
-    marked = docs.select("text", ((F.col("lang") == "de") & (F.col("doc_id") % 2 == 0)).alias("in_target"))
-    model = spark.sparkContext.broadcast(scoring.fit(marked, 200))
-    found = {r.doc_id: r.difference for r in docs.select("doc_id", scoring.losses(F.col("text"), model).alias("s")).select("doc_id", "s.*").collect()}
+    marked = docs.select("doc_id", "text", ((F.col("lang") == "de") & (F.col("doc_id") % 2 == 0)).alias("in_target"))
+    scored = scoring.score(marked).collect()
+    found = {r.doc_id: r.difference for r in scored}
+    assert sorted((r.doc_id, r.n_words) for r in scored) == sorted((i, len(scoring.words(t))) for i, t, _, _ in rows)
     german = [found[i] for i, t, la, _ in rows if la == "de" and i % 2 and len(t) > 60]
     english = [found[i] for i, t, la, _ in rows if la == "en" and i < 80 and len(t) > 60]
     assert max(german) < min(english)
     assert found[200] == found[201] == 0
-    nothing = scoring.fit(none.select("text", F.lit(True).alias("in_target")))
-    assert not nothing["target"].any() and not nothing["vocabulary"]
+    assert scoring.score(none.select("doc_id", "text", F.lit(True).alias("in_target"))).count() == 0
+    nothing = scoring.score(docs.select("doc_id", "text", F.lit(False).alias("in_target")))
+    assert nothing.where("target_loss != 0 or background_loss != 0 or difference != 0").isEmpty()
+
+
+def test_losses_equal_brute_force_over_all_words(spark):
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(4000)]  # made-up words
+    texts = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(150)]
+    made = spark.createDataFrame([(i, t, i % 3 == 0) for i, t in enumerate(texts)], "doc_id long, text string, in_target boolean")
+    pairs = [list(zip(["", *t.split()], t.split())) for t in texts]
+    size = len({w for p in pairs for _, w in p})
+
+    def losses(learnt):
+        count = Counter(p for text in learnt for p in text)
+        total, kinds, follows = Counter(), Counter(a for a, _ in count), Counter(b for _, b in count)
+        for (a, _), n in count.items():
+            total[a] += n
+        rest = (0.75 * len(follows) + 1) / size
+        lower = lambda b: (max(follows[b] - 0.75, 0) + rest) / (len(count) + 1)
+        chance = lambda a, b: (max(count[a, b] - 0.75, 0) + 0.75 * kinds[a] * lower(b)) / total[a] if total[a] else lower(b)
+        return [-sum(math.log(chance(a, b)) for a, b in text) / len(text) for text in pairs]
+
+    found = {r.doc_id: r for r in scoring.score(made).collect()}
+    assert [found[i].target_loss for i in range(150)] == pytest.approx(losses(pairs[::3]))
+    assert [found[i].background_loss for i in range(150)] == pytest.approx(losses(pairs))
 
 
 @pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 1, "b": 100, "c": 7}, {"a": 1.0, "b": 1.0}])
