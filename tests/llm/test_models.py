@@ -81,6 +81,11 @@ def test_losses_equal_brute_force_over_all_words(spark):
     assert [found[i].background_loss for i in range(150)] == pytest.approx(losses(pairs))
 
 
+def test_background_losses_do_not_depend_on_the_size_of_the_target(docs):
+    few, many = (scoring.score(docs.select("doc_id", "text", (F.col("doc_id") % n == 0).alias("in_target"))).collect() for n in (40, 2))
+    assert {r.doc_id: r.background_loss for r in few} == pytest.approx({r.doc_id: r.background_loss for r in many})
+
+
 @pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 1, "b": 100, "c": 7}, {"a": 1.0, "b": 1.0}])
 def test_every_stretch_is_within_one_block_of_the_target(weights):
     slots = mixing.shares(weights)
