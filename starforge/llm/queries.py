@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe, exact_dedup, language, line_chunks, mixing, scoring, simhash, sketches, token_counts, toxicity
+from starforge.llm import bpe, exact_dedup, language, line_chunks, mixing, personal_data, scoring, simhash, sketches, token_counts, toxicity, vector_codes
 from starforge.llm.corpus import is_held_out, read_table, text_or_empty
 from starforge.llm.neighbours import with_next_text
 
@@ -123,3 +123,16 @@ def encoded_digests(docs: DataFrame) -> DataFrame:
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts, and which one of each stays."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: how many certain spans of each kind, their digest, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    counts = [f"n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of each embedding, and how much of it the code loses."""
+    found = vector_codes.encode_vectors(read_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
