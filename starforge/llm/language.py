@@ -15,10 +15,9 @@ to learn from.  Rows without a language or text teach nothing.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -33,7 +32,7 @@ CENTROIDS = 4
 ROUNDS = 8
 #: Share of a centroid's training texts that count as typical of it.
 TYPICAL = 0.995
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Bytes that aren't letters read as spaces.
 SPACED = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 

@@ -2,8 +2,9 @@
 
 One pass over a text finds, for each position, the token that ends there in the
 encoding of the text so far.  The count at a position is the count where that
-token starts, plus one.  The stored counts answer how many tokens any
-truncation has, or how much text fits a budget, without encoding again.
+token starts, plus one.  The counts at all positions of a word are stored, so that
+how many tokens a text or any truncation has, and how much of it fits a budget, are
+answered without encoding again.
 
 Works for SentencePiece BPE models without text normalization; the counts equal
 the library's, without begin or end tokens.  A null or empty text has no
@@ -49,7 +50,7 @@ class PrefixCounter:
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("tokens that go on after a space aren't supported")
         self.automaton = from_scores(pieces)
-        self.known = Remembered(self.piece_count)
+        self.known = Remembered(self.stored_counts)
 
     def piece_counts(self, piece: str) -> list[int]:
         """Token count at every position of a piece that tokens don't cross."""
@@ -62,8 +63,10 @@ class PrefixCounter:
                 counts.append(counts[end - sizes[token]] + 1)
         return counts[1:]
 
-    def piece_count(self, piece: str) -> int:
-        return self.piece_counts(piece)[-1]
+    def stored_counts(self, piece: str) -> bytes | list[int]:
+        """The same, packed where each count fits a byte."""
+        counts = self.piece_counts(piece)
+        return bytes(counts) if max(counts) < 256 else counts
 
     @staticmethod
     def pieces(text: str) -> list[str]:
@@ -75,7 +78,8 @@ class PrefixCounter:
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        return sum(map(self.known.__getitem__, self.pieces(text)))
+        known = self.known
+        return sum([known[p][-1] for p in self.pieces(text)])
 
     def prefix_counts(self, text: str | None) -> np.ndarray:
         """Token count of the first 0, 1, 2, ... characters of the text."""
@@ -83,14 +87,27 @@ class PrefixCounter:
             return np.zeros(1, np.int32)
         before, counts = 0, []
         for piece in self.pieces(text):
-            counts += [before + n for n in self.piece_counts(piece)]
+            counts += [before + n for n in self.known[piece]]
             before = counts[-1]
         counts[0] = 0  # the space that encoding puts before a text isn't there yet
         return np.array(counts, np.int32)
 
-    def fitting(self, text: str | None, budget: int) -> int:
-        """Length of the longest prefix with at most ``budget`` tokens."""
-        return int(np.flatnonzero(self.prefix_counts(text) <= budget)[-1])
+    def measure(self, text: str | None, budget: int) -> tuple[int, int]:
+        """Token count of the text, and length of its longest prefix with at most ``budget`` tokens."""
+        if not text:
+            return 0, 0
+        known, pieces = self.known, self.pieces(text)
+        total = sum([known[p][-1] for p in pieces])
+        if total <= budget:
+            return total, len(text)
+        before, length = 0, -1  # without the space that encoding puts before a text
+        for piece in pieces:
+            counts = known[piece]
+            if before + counts[-1] > budget:  # later pieces only begin beyond the budget
+                fits = [i for i, n in enumerate(counts, 1) if before + n <= budget]
+                return total, max(0, length + (fits[-1] if fits else 0))
+            before, length = before + counts[-1], length + len(piece)
+        return total, len(text)
 
 
 def load(spark: SparkSession, model_file: str):
@@ -115,8 +132,6 @@ def token_budget(text: Column, counter, budget: int) -> Column:
     @pandas_udf("n_tokens long, fitting_chars long")
     def measure(texts: pd.Series) -> pd.DataFrame:
         one = counter.value
-        counts = [one.count(t) for t in texts]
-        fitting = [len(t or "") if n <= budget else one.fitting(t, budget) for t, n in zip(texts, counts)]
-        return pd.DataFrame({"n_tokens": counts, "fitting_chars": fitting}, dtype="int64")
+        return pd.DataFrame([one.measure(t, budget) for t in texts], columns=["n_tokens", "fitting_chars"], dtype="int64")
 
     return measure(text)

@@ -53,6 +53,9 @@ def test_prefix_counts_equal_library_on_random_texts(folder):
     for text in texts(800):
         assert own.prefix_counts(text).tolist() == [len(library.encode(text[:i])) for i in range(len(text) + 1)], repr(text)
         assert own.count(text) == len(library.encode(text))
+        counts = own.prefix_counts(text)
+        for budget in (0, 1, 3, 7):
+            assert own.measure(text, budget) == (counts[-1], max(i for i, n in enumerate(counts) if n <= budget)), repr(text)
 
 
 def test_columns(spark, docs, none, rows, folder):
