@@ -107,14 +107,28 @@ def continue_surrogates(
     return assign_surrogates(new, natural_key, surrogate_key, start_after=start_after)
 
 
+def checked_members(batch: DataFrame, dim: DimensionSpec) -> DataFrame:
+    """The members of a batch; the job that reads them fails if a natural key repeats.
+
+    The check is part of the plan, so a load stops before it publishes anything.
+    """
+    nk = dim.natural_key
+    others = [c for c in dim.member_columns if c != nk]
+    found = batch.groupBy(nk).agg(F.max(F.struct(*others)).alias("_member"), F.count("*").alias("_rows"))
+    message = F.concat(F.lit(f"{dim.name}: {nk} "), F.coalesce(F.col(nk).cast("string"), F.lit("NULL")), F.lit(" occurs more than once"))
+    member = F.when(F.col("_rows") > 1, F.raise_error(message)).otherwise(F.col("_member"))
+    return found.select(nk, member.alias("_member")).select(nk, *[F.col(f"_member.{c}").alias(c) for c in others])
+
+
 def upsert_dimension(stored: DataFrame | None, batch: DataFrame, dim: DimensionSpec, null_safe: bool = True) -> DataFrame:
     """Type-1 upsert of ``batch`` into ``stored`` (None means the dimension is new).
 
     Changed tracked attributes are overwritten, new members get keys after
     the stored maximum, and nothing is deleted.  Applying the same batch
-    twice gives the same result.
+    twice gives the same result.  A natural key that repeats in the batch is an error.
     """
     nk, sk = dim.natural_key, dim.surrogate_key
+    batch = checked_members(batch, dim)
     columns = dim.member_columns + [sk]
     if stored is None:
         return assign_surrogates(batch.select(*dim.member_columns), nk, sk).select(*columns)
@@ -127,6 +141,8 @@ def upsert_dimension(stored: DataFrame | None, batch: DataFrame, dim: DimensionS
 def one_per_key(rows: DataFrame, key: str, origin: str, precedence: Sequence[str] | None = None) -> DataFrame:
     """One whole row per key (NULL is one key): that of the origin named first in ``precedence``.
 
+    Origins that ``precedence`` doesn't name come last.
+
     Without a precedence a repeated key raises an error, since it would
     multiply the rows of every lookup.
     """
@@ -136,7 +152,8 @@ def one_per_key(rows: DataFrame, key: str, origin: str, precedence: Sequence[str
             raise ValueError(f"{key} {repeated[key]!r} occurs {repeated['count']} times; name a precedence")
         return rows
     others = [c for c in rows.columns if c != key]
-    rank = F.array_position(F.array(*[F.lit(p) for p in precedence]), F.col(origin))
+    known = F.array_position(F.array(*[F.lit(p) for p in precedence]), F.col(origin))
+    rank = F.when(known > 0, known).otherwise(len(precedence) + 1)
     first = rows.groupBy(key).agg(F.min(F.struct(rank.alias("_rank"), *others)).alias("_first"))
     return first.select(*[F.col(c) if c == key else F.col(f"_first.{c}").alias(c) for c in rows.columns])
 

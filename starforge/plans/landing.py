@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.functions.compare import differing_fields
 from starforge.model import SOURCE_TABLE_ALLOWLIST
 from starforge.operators import shaping
 from starforge.plans.ledger import allowed_tables
 from starforge.session import scratch_path, materialize
+from starforge.sinks.csv import read_csv_by_header
 from starforge.sources import api, feed
 from starforge.sources.raw import RawLayer
 
@@ -34,6 +36,15 @@ def write_if_rows(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return True
 
 
+# --- raw CSV folders ---------------------------------------------------------
+
+
+def read_customer_files(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All files of the raw folder ``customers``, aligned by their headers, as text."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in CUSTOMER_COLUMNS])
+    return read_csv_by_header(spark, f"{raw_dir.rstrip('/')}/customers", schema, encoding="UTF-8")
+
+
 # --- customer API -----------------------------------------------------------
 
 

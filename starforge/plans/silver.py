@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.model import ORDER_STAR, StarModel
 from starforge.operators import shaping
 from starforge.session import scratch_path, materialize
-from starforge.sinks.csv import write_latin1_csv
+from starforge.sinks.csv import write_in_order, write_latin1_csv
 from starforge.sinks.ledger import Ledger
 from starforge.sinks.store import TableStore
 from starforge.sources import files
@@ -112,6 +112,27 @@ def write_silver(
     return paths
 
 
+# The order in which the silver layer is written as CSV; a table that fails stops those after it.
+CSV_ORDER = (
+    "fato_pedidos",
+    "dim_produtos",
+    "dim_categorias",
+    "dim_entregadores",
+    "dim_clientes",
+    "dim_funcionarios",
+    "dim_fornecedores",
+)
+
+
+def write_silver_csv(spark: SparkSession, raw_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Write the silver layer as Latin-1 CSV in place of the previous one; what became of each table."""
+    wide, current = wide_orders(RawLayer(spark, raw_dir))
+    tables = shaping.star_split(materialize(wide), current)
+    tables[ORDER_STAR.fact.name] = tables[ORDER_STAR.fact.name].select(*ORDER_STAR.fact.silver_columns)
+    store = TableStore(spark, csv_dir or scratch_path(spark, "silver-csv"))
+    return write_in_order(store, {name: tables[name] for name in CSV_ORDER})
+
+
 def split_star(spark: SparkSession, raw_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Write the seven silver tables from one wide computation; row counts per table."""
     silver_dir = silver_dir or scratch_path(spark, "silver")

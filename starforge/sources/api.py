@@ -17,17 +17,22 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
+import logging
 import time
+import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from starforge.operators.joins import bounded_broadcast
+from starforge.session import materialize
 
+LOG = logging.getLogger(__name__)
 CUSTOMER_FIELDS = (
     "customer_id",
     "company_name",
@@ -139,6 +144,77 @@ def latest_customer_records(responses: DataFrame) -> DataFrame:
 
 # --- fetching -------------------------------------------------------------
 
+#: Answers to a missing or wrong token, which another request won't change.
+REJECTED = (401, 403)
+#: Sends requests (``run_id, page_no, attempt``) with the given headers; returns ``run_id, page_no, http_status, body``.
+Transport = Callable[[DataFrame, dict[str, str]], DataFrame]
+FAILED = "run_id bigint, page_no int, http_status int"
+
+
+def over_http(url_template: str) -> Transport:
+    """Requests each page at ``url_template``, which holds ``{run}`` and ``{page}``, from the executors."""
+
+    def send(requests: DataFrame, headers: dict[str, str]) -> DataFrame:
+        def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                urls = [url_template.replace("{run}", str(run)) for run in batch["run_id"]]
+                answers = [fetch_page(url, page, retries=0, headers=headers)[:2] for url, page in zip(urls, batch["page_no"])]
+                yield batch[["run_id", "page_no"]].assign(http_status=[a[0] for a in answers], body=[a[1] for a in answers])
+
+        return requests.mapInPandas(fetch, "run_id bigint, page_no int, http_status int, body string")
+
+    return send
+
+
+def fetch_pages(pages: DataFrame, send: Transport, headers: dict[str, str], most_attempts: int | None = 5) -> tuple[DataFrame, DataFrame]:
+    """Request ``pages`` (``run_id, page_no``) until each succeeds; the good responses and the pages that failed.
+
+    A response is good if its status is 200 and its body an object with a ``data`` list;
+    page 1 must also tell the number of pages.  Each round requests the pages still
+    missing at once.  A page fails when its token is rejected, after ``most_attempts``
+    requests, or when nothing answers any more.
+    """
+    spark, pending, attempt = pages.sparkSession, materialize(pages), 0
+    good, failed = [], []
+    while not pending.isEmpty():
+        attempt += 1
+        answers = materialize(send(pending.withColumn("attempt", F.lit(attempt)), headers))
+        parsed = answers.withColumn("_body", F.from_json("body", BODY_SCHEMA))
+        counted = (F.col("page_no") > 1) | F.coalesce(F.trim("_body.admpages.total_pages").rlike("^[0-9]+$"), F.lit(False))
+        well = F.coalesce((F.col("http_status") == 200) & is_json_object(F.col("body")) & F.col("_body.data").isNotNull() & counted, F.lit(False))
+        good.append(parsed.where(well).select("run_id", "page_no", "_body"))
+        bad = parsed.where(~well).select("run_id", "page_no", "http_status")
+        silent = pending.join(answers, ["run_id", "page_no"], "left_anti").select("run_id", "page_no", F.lit(None).cast("int").alias("http_status"))
+        final = F.coalesce(F.col("http_status").isin(*REJECTED), F.lit(False)) | F.lit(attempt == most_attempts)
+        failed += [bad.where(final), silent]
+        pending = materialize(bad.where(~final).select("run_id", "page_no"))
+    none = spark.createDataFrame([], T.StructType([*RESPONSE_SCHEMA.fields[:2], T.StructField("_body", BODY_SCHEMA)]))
+    return union(none, good), union(spark.createDataFrame([], FAILED), failed)
+
+
+def union(first: DataFrame, others: list[DataFrame]) -> DataFrame:
+    for other in others:
+        first = first.unionByName(other)
+    return first
+
+
+def fetch_runs(runs: DataFrame, send: Transport, headers: dict[str, str], most_attempts: int | None = 5) -> tuple[DataFrame, DataFrame]:
+    """Customer records of the runs (``run_id``) whose every page was fetched, and the pages that failed.
+
+    Page 1 tells how many pages a run has; the others are then requested in parallel.  A
+    run with a failed page gives no records.  The log names failed runs, never the headers.
+    """
+    first, no_first = fetch_pages(runs.select("run_id", F.lit(1).alias("page_no")).distinct(), send, headers, most_attempts)
+    total = F.trim("_body.admpages.total_pages").cast("int")
+    pages = first.where(total > 1).select("run_id", F.explode(F.sequence(F.lit(2), total)).alias("page_no"))
+    later, no_later = fetch_pages(pages, send, headers, most_attempts)
+    failed = materialize(no_first.unionByName(no_later))
+    for run, page, status in failed.orderBy("run_id", "page_no").toLocalIterator():
+        LOG.error("run %s isn't taken: page %s failed, last status %s", run, page, status)
+    whole = first.unionByName(later).join(failed.select("run_id").distinct(), "run_id", "left_anti")
+    records = whole.select("run_id", "page_no", F.explode("_body.data").alias("_r"))
+    return records.select("run_id", "page_no", *[F.col(f"_r.{c}").alias(c) for c in CUSTOMER_FIELDS]), failed
+
 
 def fetch_page(url_template: str, page: int, retries: int = 3, backoff: float = 0.5, headers: dict | None = None):
     """Fetch one page; returns (status, body, fetched_at) after bounded retries.
@@ -157,6 +233,10 @@ def fetch_page(url_template: str, page: int, retries: int = 3, backoff: float =
                 body = resp.read().decode("utf-8")
             if status == 200:
                 break
+        except urllib.error.HTTPError as refused:
+            status, body = refused.code, None
+            if status in REJECTED:
+                break
         except Exception:
             status, body = 503, None
         if attempt < retries:

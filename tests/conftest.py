@@ -30,6 +30,11 @@ TABLES = (
     "product_feed_lines",
     "landed_files",
     "load_ledger",
+    "orders",
+    "lineitem",
+    "customer",
+    "part",
+    "supplier",
 )
 
 
