@@ -6,10 +6,14 @@ taken off whole counts, and only their proportions enter the models.  A document
 score is the mean, over its words, of target loss minus background loss: the lower,
 the more it resembles the target.
 
+Texts are dealt into two folds, equal ones into the same.  Each fold has models of its own,
+and a text is scored by those of the other fold, so that its own words don't speak for it
+and texts of the target compare with all others.
+
 Counts and losses of word pairs are tables that grow with the corpus; documents are
 scored by joining their own pairs to them, so no worker holds a whole model.  Words
 are compared by 64-bit hashes.  Null and empty texts have no words and score 0.
-Without a target text, all losses are 0.
+Without a target text in the other fold, both losses are 0.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from starforge.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
+#: Texts are dealt into two folds by their hash; each is scored by the models of the other one.
+FOLDS = 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,15 +64,15 @@ def document_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def pair_losses(pairs: DataFrame) -> DataFrame:
-    """Loss of each word pair in both models, from its counts ``background`` and ``target``."""
-    models = ("target", "background")
+    """Loss of each word pair in both models of each fold, from its counts ``background_0``, ``target_0`` and so on."""
+    models = [f"{m}_{fold}" for fold in range(FOLDS) for m in ("target", "background")]
     seen = {m: F.count_if(F.col(m) > 0) for m in models}
     before = pairs.groupBy("first").agg(*[F.sum(m).alias(f"{m}_total") for m in models], *[seen[m].alias(f"{m}_kinds") for m in models])
     after = materialize(pairs.groupBy("second").agg(*[seen[m].alias(f"{m}_follows") for m in models]))
     sums = after.agg(F.count("*").alias("size"), *[f(F.col(f"{m}_follows")).alias(f"{m}_{n}") for m in models for n, f in (("sum", F.sum), ("words", lambda c: F.count_if(c > 0)))]).first()
 
     def loss(m: str) -> Column:
-        if not sums[f"{m}_sum"]:
+        if not sums[f"{m}_sum"] or not sums[f"target_{m[-1]}_sum"]:
             return F.lit(0.0)
         rest = (DISCOUNT * sums[f"{m}_words"] + 1) / sums["size"]
         lower = (F.greatest(F.col(f"{m}_follows") - DISCOUNT, F.lit(0.0)) + rest) / (sums[f"{m}_sum"] + 1)
@@ -74,24 +80,26 @@ def pair_losses(pairs: DataFrame) -> DataFrame:
         kept = F.greatest(F.col(m) - DISCOUNT, F.lit(0.0))
         return -F.log(F.when(total > 0, (kept + DISCOUNT * F.col(f"{m}_kinds") * lower) / total).otherwise(lower))
 
-    found = pairs.join(before, "first").join(after, "second")
-    if not sums["target_sum"]:
-        return found.select("first", "second", F.lit(0.0).alias("target_loss"), F.lit(0.0).alias("background_loss"))
-    return found.select("first", "second", *[loss(m).alias(f"{m}_loss") for m in models])
+    return pairs.join(before, "first").join(after, "second").select("first", "second", *[loss(m).alias(f"{m}_loss") for m in models])
 
 
 def score(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``id_col, n_words, target_loss, background_loss, difference`` (means per word) of ``docs`` (``text``, ``in_target``)."""
     limit_batches(docs.sparkSession)
-    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, "text").alias("key"), "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
+    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, "text").alias("key"), "text", F.coalesce("in_target", F.lit(False)).alias("in_target"), F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"))
     counts = "first long, second long, n long"
-    marked = keyed.select("in_target", "text").mapInPandas(document_pairs, f"in_target boolean, {counts}")
-    in_target = F.when(F.col("in_target"), F.col("n")).otherwise(0)
-    pairs = materialize(marked.groupBy("first", "second").agg(F.sum("n").alias("background"), F.sum(in_target).alias("target")))
+    marked = keyed.select("in_target", "fold", "text").mapInPandas(document_pairs, f"in_target boolean, fold int, {counts}")
+    sums = []
+    for fold in range(FOLDS):
+        inside = F.col("fold") == fold
+        sums.append(F.sum(F.when(inside, F.col("n")).otherwise(0)).alias(f"background_{fold}"))
+        sums.append(F.sum(F.when(inside & F.col("in_target"), F.col("n")).otherwise(0)).alias(f"target_{fold}"))
+    pairs = materialize(marked.groupBy("first", "second").agg(*sums))
     id_type = keyed.schema["id"].dataType.simpleString()
-    own = keyed.select("id", "key", "text").mapInPandas(document_pairs, f"id {id_type}, key long, {counts}")
+    own = keyed.select("id", "key", "fold", "text").mapInPandas(document_pairs, f"id {id_type}, key long, fold int, {counts}")
     n, copies = F.sum("n"), F.sum(F.when(F.col("first") == 0, F.col("n")))  # each copy of a row has one first word
-    means = [(F.sum(F.col("n") * F.col(c)) / n).alias(c) for c in ("target_loss", "background_loss")]
+    other = {m: F.when(F.col("fold") == 0, F.col(f"{m}_1_loss")).otherwise(F.col(f"{m}_0_loss")) for m in ("target", "background")}
+    means = [(F.sum(F.col("n") * loss) / n).alias(f"{m}_loss") for m, loss in other.items()]
     scored = own.join(pair_losses(pairs), ["first", "second"]).groupBy("id", "key").agg((n / copies).cast("long").alias("n_words"), *means)
     scored = scored.withColumnsRenamed({"id": "_id", "key": "_key"})
     found = keyed.select("id", "key").join(scored, (F.col("key") == F.col("_key")) & F.col("id").eqNullSafe(F.col("_id")), "left")

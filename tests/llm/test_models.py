@@ -18,6 +18,8 @@ def test_language_of_held_out_texts(spark, docs, none, rows):
     held = [(found[i].lang, la) for i, t, la, _ in rows if i < 80 and i % 5 == 0 and len(t) > 40]
     assert sum(a == b for a, b in held) >= 0.9 * len(held)
     assert [found[i].lang for i in (200, 201, 202, 203)] == ["und"] * 4
+    signs = spark.createDataFrame([("12 ½",), ("²",)], "text string")
+    assert {r[0] for r in signs.select(language.identify(F.col("text"), model)["lang"]).collect()} == {"und"}
     assert all(0 <= r.score <= 1 for r in found.values())
     nothing = spark.sparkContext.broadcast(language.fit(none))
     assert docs.select(language.identify(F.col("text"), nothing)["lang"]).distinct().first()[0] == "und"
@@ -77,8 +79,22 @@ def test_losses_equal_brute_force_over_all_words(spark):
         return [-sum(math.log(chance(a, b)) for a, b in text) / len(text) for text in pairs]
 
     found = {r.doc_id: r for r in scoring.score(made).collect()}
-    assert [found[i].target_loss for i in range(150)] == pytest.approx(losses(pairs[::3]))
-    assert [found[i].background_loss for i in range(150)] == pytest.approx(losses(pairs))
+    fold = dict(made.select("doc_id", F.expr("pmod(xxhash64(text), 2)")).collect())
+    for own in (0, 1):
+        target, background = (losses([p for i, p in enumerate(pairs) if fold[i] != own and i % step == 0]) for step in (3, 1))
+        mine = [i for i in range(150) if fold[i] == own]
+        assert [found[i].target_loss for i in mine] == pytest.approx([target[i] for i in mine])
+        assert [found[i].background_loss for i in mine] == pytest.approx([background[i] for i in mine])
+
+
+def test_texts_inside_and_outside_a_random_target_score_alike(spark):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(2000)]  # made-up words
+    made = [(i, " ".join(rng.choices(vocabulary, k=60)), i % 4 == 0) for i in range(400)]
+    scored = {r.doc_id: r.difference for r in scoring.score(spark.createDataFrame(made, "doc_id long, text string, in_target boolean")).collect()}
+    inside, outside = [scored[i] for i in range(0, 400, 4)], [scored[i] for i in range(400) if i % 4]
+    assert abs(sum(inside) / len(inside) - sum(outside) / len(outside)) < 0.05
+    assert min(outside) < max(inside) and min(inside) < max(outside)
 
 
 def test_background_losses_do_not_depend_on_the_size_of_the_target(docs):
