@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starforge.llm import bpe, exact_dedup, language, line_chunks, mixing, personal_data, scoring, simhash, sketches, token_counts, toxicity, vector_codes
 from starforge.llm.corpus import is_held_out, read_table, text_or_empty
 from starforge.llm.neighbours import with_next_text
+from starforge.operators.joins import bounded_broadcast
 
 #: Scores from which a document counts as toxic.
 TOXIC_FROM = 0.3
@@ -29,7 +30,7 @@ def score_against_target(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document resembles those labelled good rather than the corpus as a whole."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("in_target", F.lit(True))
-    marked = docs.join(good.hint("merge"), "doc_id", "left")  # the labels grow with the corpus, so they're never broadcast
+    marked = docs.join(bounded_broadcast(good), "doc_id", "left")  # spares a shuffle of all texts while the labels are few
     return scoring.score(marked)
 
 

@@ -35,7 +35,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.corpus import limit_batches
-from starforge.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
@@ -52,6 +51,8 @@ MODELS = [f"{model}_{fold}" for fold in range(FOLDS) for model in ("target", "ba
 WORD_COUNTS = [f"{m}_{what}" for what in ("total", "kinds", "follows") for m in MODELS]
 PACKED = "block long, part int, words binary, firsts binary, seconds binary, docs binary, places binary, marks binary, ids array<string>, lengths array<long>"
 
+SCORED = ["block", "ids", "lengths", "places", "target", "background"]
+
 
 def words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
@@ -106,7 +107,7 @@ def packed_blocks(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.Da
 
     def rows(waiting: list) -> Iterator[pd.DataFrame]:
         ids, marks, hashes, lengths = (np.concatenate(c) for c in zip(*waiting))
-        about = {"block": block, "ids": ids.tolist(), "lengths": lengths.tolist()}
+        about = {"block": block, "part": block % parts, "ids": ids.tolist(), "lengths": lengths.tolist()}
         for row in chain([about], packed_pairs(block, hashes, lengths, marks, parts)):
             yield pd.DataFrame([[row.get(c) for c in columns]], columns=columns, dtype=object)
 
@@ -143,8 +144,11 @@ class Pairs:
 
 def count_words(rows: pd.DataFrame) -> pd.DataFrame:
     """``WORD_COUNTS`` of each word, as far as one part's pairs tell."""
+    part, rows = rows["part"].iloc[0], rows[rows["ids"].isna()]
+    if rows.empty:
+        return pd.DataFrame(columns=["part", "word", *WORD_COUNTS])
     pairs = Pairs(rows)
-    size, found = len(pairs.words), {"part": rows["part"].iloc[0], "word": pairs.words.view(np.int64)}
+    size, found = len(pairs.words), {"part": part, "word": pairs.words.view(np.int64)}
     for m, n in pairs.counts.items():
         found[f"{m}_total"] = np.bincount(pairs.first, n, size).astype(np.int64)
         found[f"{m}_kinds"] = np.bincount(pairs.first[n > 0], minlength=size)
@@ -152,8 +156,9 @@ def count_words(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found)[["part", "word", *WORD_COUNTS]]
 
 
-def pair_losses(pairs: Pairs, known: pd.DataFrame, sums: dict[str, int]) -> dict[str, np.ndarray]:
-    """Loss of each pair in each model, from the counts of all words in the part."""
+def pair_losses(pairs: Pairs, known: pd.DataFrame) -> dict[str, np.ndarray]:
+    """Loss of each pair in each model, from the counts of all words in the part and the sums over all words beside them."""
+    sums = known.iloc[0]
     known = known.set_index("word").loc[pairs.words.view(np.int64)]
     losses = {}
     for m, n in pairs.counts.items():
@@ -175,24 +180,28 @@ def score(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     parts = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
     mark = 2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.coalesce("in_target", F.lit(False)).cast("int")
     marked = docs.select(F.col(id_col).cast("string").alias("id"), mark.cast("int").alias("mark"), "text")
-    blocks = materialize(marked.mapInPandas(lambda batches: packed_blocks(batches, parts), PACKED))
-    pairs = blocks.where("part IS NOT NULL").drop("ids", "lengths")
+    # Counting and scoring group the same rows alike, so Spark shuffles the texts' pairs once for both.
+    pairs = marked.mapInPandas(lambda batches: packed_blocks(batches, parts), PACKED).groupBy("part")
 
-    counted = pairs.groupBy("part").applyInPandas(count_words, ", ".join(["part int", "word long", *[f"{c} long" for c in WORD_COUNTS]]))
+    counted = pairs.applyInPandas(count_words, ", ".join(["part int", "word long", *[f"{c} long" for c in WORD_COUNTS]]))
     # The list names the parts that need the word: a few bytes for each 32 MB of text.
-    known = materialize(counted.groupBy("word").agg(*[F.sum(c).alias(c) for c in WORD_COUNTS], F.collect_list("part").alias("parts")))
+    known = counted.groupBy("word").agg(*[F.sum(c).alias(c) for c in WORD_COUNTS], F.collect_list("part").alias("parts"))
     follows = [f(F.col(f"{m}_follows")).alias(f"{m}_{n}") for m in MODELS for n, f in (("sum", F.sum), ("words", lambda c: F.count_if(c > 0)))]
-    sums = known.where("word != 0").agg(F.count("*").alias("size"), *follows).first().asDict()
+    sums = known.where("word != 0").agg(F.struct(F.count("*").alias("size"), *follows).alias("sums")).scalar()
 
     def score_part(rows: pd.DataFrame, known_words: pd.DataFrame) -> pd.DataFrame:
+        about, rows = rows[rows["ids"].notna()], rows[rows["ids"].isna()]
+        if rows.empty:
+            return about.assign(target=None, background=None)[SCORED]
         found = Pairs(rows)
-        losses, at, scored = pair_losses(found, known_words, sums), 0, []
+        losses, at, scored = pair_losses(found, known_words), 0, []
         for block, places, local, marks in zip(rows["block"], rows["places"], found.docs, found.marks):
             pair, fold = found.pair[at : at + len(local)], marks[local] // 2
             at += len(local)
             both = [np.bincount(local, np.where(fold == 0, losses[f"{m}_1"][pair], losses[f"{m}_0"][pair])) for m in ("target", "background")]
-            scored.append((block, places, *[pack(b, "f4") for b in both]))
-        return pd.DataFrame(scored, columns=["block", "places", "target", "background"])
+            scored.append((block, None, None, places, *[pack(b, "f4") for b in both]))
+        scored += [(row.block, row.ids, row.lengths, None, None, None) for row in about.itertuples()]
+        return pd.DataFrame(scored, columns=SCORED, dtype=object)
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         about = rows[rows["ids"].notna()].iloc[0]
@@ -205,9 +214,8 @@ def score(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
         means = {f"{m}_loss": total / np.maximum(n, 1) for m, total in sums.items()}
         return pd.DataFrame({"id": list(about["ids"]), "n_words": n, **means})
 
-    needed = known.select(F.explode("parts").alias("part"), "word", *WORD_COUNTS)
-    scored = pairs.groupBy("part").cogroup(needed.groupBy("part")).applyInPandas(score_part, "block long, places binary, target binary, background binary")
-    about = blocks.where("part IS NULL").select("block", "ids", "lengths")
-    means = scored.unionByName(about, allowMissingColumns=True).groupBy("block").applyInPandas(add_up, "id string, n_words long, target_loss double, background_loss double")
+    needed = known.select(F.explode("parts").alias("part"), "word", *WORD_COUNTS, sums.alias("sums")).select("part", "word", *WORD_COUNTS, "sums.*")
+    scored = pairs.cogroup(needed.groupBy("part")).applyInPandas(score_part, "block long, ids array<string>, lengths array<long>, places binary, target binary, background binary")
+    means = scored.groupBy("block").applyInPandas(add_up, "id string, n_words long, target_loss double, background_loss double")
     difference = (F.col("target_loss") - F.col("background_loss")).alias("difference")
     return means.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_words", "target_loss", "background_loss", difference)
