@@ -10,10 +10,11 @@ Texts are dealt into two folds, equal ones into the same.  Each fold has models
 and a text is scored by those of the other fold, so that its own words don't speak for it
 and texts of the target compare with all others.
 
-Word pairs are packed by blocks of documents and dealt to parts by their hash, so each part
-holds all occurrences of its pairs, and a frequent word is spread over all parts.  A part
-counts its pairs and later scores them; in between, only one row for each word and part
-is exchanged.  The number of parts grows with the corpus, so no worker holds a whole model.
+Word pairs are packed by blocks of documents and dealt to the parts of a square grid: the first
+word names the row, the second one the column.  Each part holds all occurrences of its pairs and
+few of all words, and a frequent word is spread over a whole row and column.  A part counts its
+pairs and later scores them; in between, only one row for each word and part is exchanged.
+The grid grows with the corpus, so no worker holds a whole model.
 
 Words are compared by 64-bit hashes.  Null and empty texts have no words and score 0.
 Without a target text in the other fold, both losses are 0.  Repeated rows and rows with
@@ -22,6 +23,7 @@ a null id are scored like any other, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -40,10 +42,9 @@ WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
 #: Texts are dealt into two folds by their hash; each is scored by the models of the other one.
 FOLDS = 2
-MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Words of a block of documents, and characters of text for each part.
-BLOCK_WORDS = 2_000_000
-PART_CHARS = 32_000_000
+#: Words of a block of documents, and most characters of text for each part of the grid.
+BLOCK_WORDS = 3_000_000
+PART_CHARS = 24_000_000
 
 #: Models in the order of their counts: target and background of the first fold, then of the second.
 MODELS = [f"{model}_{fold}" for fold in range(FOLDS) for model in ("target", "background")]
@@ -74,14 +75,14 @@ def hashed_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return hashes[codes], np.array([len(f) for f in found], np.int64)
 
 
-def packed_pairs(block: int, hashes: np.ndarray, lengths: np.ndarray, marks: np.ndarray, parts: int) -> Iterator[dict]:
+def packed_pairs(block: int, hashes: np.ndarray, lengths: np.ndarray, marks: np.ndarray, side: int) -> Iterator[dict]:
     """The pairs of a block of documents, one row for each part that gets any."""
     before = np.concatenate((np.zeros(1, np.uint64), hashes[:-1]))[: len(hashes)]
     before[(np.cumsum(lengths) - lengths)[lengths > 0]] = 0  # stands before the first word
     doc = np.repeat(np.arange(len(lengths)), lengths)
-    part = ((before * MIX ^ hashes) % np.uint64(parts)).astype(np.int64)
+    part = (before % np.uint64(side) * np.uint64(side) + hashes % np.uint64(side)).astype(np.int64)
     order = np.argsort(part, kind="stable")
-    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    edges = np.searchsorted(part[order], np.arange(side * side + 1))
     for p in np.flatnonzero(np.diff(edges)).tolist():
         chosen = order[edges[p] : edges[p + 1]]
         names, at = np.unique(np.concatenate((before[chosen], hashes[chosen])), return_inverse=True)
@@ -91,7 +92,7 @@ def packed_pairs(block: int, hashes: np.ndarray, lengths: np.ndarray, marks: np.
         yield {
             "block": block,
             "part": p,
-            "words": pack(names, "u8"),
+            "words": pack(np.diff(names, prepend=np.uint64(0)), "u8"),
             "firsts": pack(np.bincount(first, minlength=len(names)), "u4"),
             "seconds": pack(second[by_pair], "u4"),
             "docs": pack(local, "u4"),
@@ -100,15 +101,15 @@ def packed_pairs(block: int, hashes: np.ndarray, lengths: np.ndarray, marks: np.
         }
 
 
-def packed_blocks(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
+def packed_blocks(batches: Iterator[pd.DataFrame], side: int) -> Iterator[pd.DataFrame]:
     """Blocks of documents: a row with their ids and numbers of words, and their pairs for each part."""
     columns = [c.split()[0] for c in PACKED.split(", ")]
     block = TaskContext.get().partitionId() << 32
 
     def rows(waiting: list) -> Iterator[pd.DataFrame]:
         ids, marks, hashes, lengths = (np.concatenate(c) for c in zip(*waiting))
-        about = {"block": block, "part": block % parts, "ids": ids.tolist(), "lengths": lengths.tolist()}
-        for row in chain([about], packed_pairs(block, hashes, lengths, marks, parts)):
+        about = {"block": block, "part": block % side**2, "ids": ids.tolist(), "lengths": lengths.tolist()}
+        for row in chain([about], packed_pairs(block, hashes, lengths, marks, side)):
             yield pd.DataFrame([[row.get(c) for c in columns]], columns=columns, dtype=object)
 
     waiting, size = [], 0
@@ -127,7 +128,7 @@ class Pairs:
     """The different word pairs of one part, and where they occur."""
 
     def __init__(self, rows: pd.DataFrame):
-        names = [unpack(w, "u8") for w in rows["words"]]
+        names = [np.cumsum(unpack(w, "u8"), dtype=np.uint64) for w in rows["words"]]
         self.words = np.unique(np.concatenate(names))
         keys = []
         for own, firsts, seconds in zip(names, rows["firsts"], rows["seconds"]):
@@ -177,17 +178,18 @@ def pair_losses(pairs: Pairs, known: pd.DataFrame) -> dict[str, np.ndarray]:
 def score(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``id_col, n_words, target_loss, background_loss, difference`` (means per word) of ``docs`` (``text``, ``in_target``)."""
     limit_batches(docs.sparkSession)
-    parts = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
+    side = 1 + math.isqrt((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS)
     mark = 2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.coalesce("in_target", F.lit(False)).cast("int")
     marked = docs.select(F.col(id_col).cast("string").alias("id"), mark.cast("int").alias("mark"), "text")
     # Counting and scoring group the same rows alike, so Spark shuffles the texts' pairs once for both.
-    pairs = marked.mapInPandas(lambda batches: packed_blocks(batches, parts), PACKED).groupBy("part")
+    pairs = marked.mapInPandas(lambda batches: packed_blocks(batches, side), PACKED).groupBy("part")
 
     counted = pairs.applyInPandas(count_words, ", ".join(["part int", "word long", *[f"{c} long" for c in WORD_COUNTS]]))
     # The list names the parts that need the word: a few bytes for each 32 MB of text.
     known = counted.groupBy("word").agg(*[F.sum(c).alias(c) for c in WORD_COUNTS], F.collect_list("part").alias("parts"))
     follows = [f(F.col(f"{m}_follows")).alias(f"{m}_{n}") for m in MODELS for n, f in (("sum", F.sum), ("words", lambda c: F.count_if(c > 0)))]
-    sums = known.where("word != 0").agg(F.struct(F.count("*").alias("size"), *follows).alias("sums")).scalar()
+    # The largest row isn't needed; it keeps all columns, by which Spark sees that it can count the words once for both uses.
+    sums = known.agg(F.struct(F.count_if(F.col("word") != 0).alias("size"), *follows, F.max(F.struct(*known.columns)).alias("largest")).alias("sums")).scalar()
 
     def score_part(rows: pd.DataFrame, known_words: pd.DataFrame) -> pd.DataFrame:
         about, rows = rows[rows["ids"].notna()], rows[rows["ids"].isna()]
@@ -214,7 +216,7 @@ def score(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
         means = {f"{m}_loss": total / np.maximum(n, 1) for m, total in sums.items()}
         return pd.DataFrame({"id": list(about["ids"]), "n_words": n, **means})
 
-    needed = known.select(F.explode("parts").alias("part"), "word", *WORD_COUNTS, sums.alias("sums")).select("part", "word", *WORD_COUNTS, "sums.*")
+    needed = known.select(F.explode("parts").alias("part"), "word", *WORD_COUNTS, sums.alias("sums")).select("part", "word", *WORD_COUNTS, *[F.col(f"sums.{c}") for c in ("size", *[f"{m}_{n}" for m in MODELS for n in ("sum", "words")])])
     scored = pairs.cogroup(needed.groupBy("part")).applyInPandas(score_part, "block long, ids array<string>, lengths array<long>, places binary, target binary, background binary")
     means = scored.groupBy("block").applyInPandas(add_up, "id string, n_words long, target_loss double, background_loss double")
     difference = (F.col("target_loss") - F.col("background_loss")).alias("difference")
