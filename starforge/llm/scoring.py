@@ -44,7 +44,7 @@ DISCOUNT = 0.75
 FOLDS = 2
 #: Words of a block of documents, and most characters of text for each part of the grid.
 BLOCK_WORDS = 3_000_000
-PART_CHARS = 24_000_000
+PART_CHARS = 12_000_000
 
 #: Models in the order of their counts: target and background of the first fold, then of the second.
 MODELS = [f"{model}_{fold}" for fold in range(FOLDS) for model in ("target", "background")]
@@ -175,17 +175,17 @@ def pair_losses(pairs: Pairs, known: pd.DataFrame) -> dict[str, np.ndarray]:
     return losses
 
 
-def score(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def score(docs: DataFrame, id_col: str = "doc_id", part_chars: int = PART_CHARS) -> DataFrame:
     """``id_col, n_words, target_loss, background_loss, difference`` (means per word) of ``docs`` (``text``, ``in_target``)."""
     limit_batches(docs.sparkSession)
-    side = 1 + math.isqrt((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS)
+    side = 1 + math.isqrt((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // part_chars)
     mark = 2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.coalesce("in_target", F.lit(False)).cast("int")
     marked = docs.select(F.col(id_col).cast("string").alias("id"), mark.cast("int").alias("mark"), "text")
     # Counting and scoring group the same rows alike, so Spark shuffles the texts' pairs once for both.
     pairs = marked.mapInPandas(lambda batches: packed_blocks(batches, side), PACKED).groupBy("part")
 
     counted = pairs.applyInPandas(count_words, ", ".join(["part int", "word long", *[f"{c} long" for c in WORD_COUNTS]]))
-    # The list names the parts that need the word: a few bytes for each 32 MB of text.
+    # The list names the parts that need the word: a few bytes for each row or column of the grid.
     known = counted.groupBy("word").agg(*[F.sum(c).alias(c) for c in WORD_COUNTS], F.collect_list("part").alias("parts"))
     follows = [f(F.col(f"{m}_follows")).alias(f"{m}_{n}") for m in MODELS for n, f in (("sum", F.sum), ("words", lambda c: F.count_if(c > 0)))]
     # The largest row isn't needed; it keeps all columns, by which Spark sees that it can count the words once for both uses.

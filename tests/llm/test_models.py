@@ -60,7 +60,8 @@ def test_target_like_texts_lose_less(spark, docs, none, rows):
     assert nothing.where("target_loss != 0 or background_loss != 0 or difference != 0").isEmpty()
 
 
-def test_losses_equal_brute_force_over_all_words(spark):
+@pytest.mark.parametrize("part_chars", [1_000_000, 4_000])  # one part, and a grid of several
+def test_losses_equal_brute_force_over_all_words(spark, part_chars):
     rng = random.Random(3)
     vocabulary = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(4000)]  # made-up words
     texts = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(150)]
@@ -78,7 +79,7 @@ def test_losses_equal_brute_force_over_all_words(spark):
         chance = lambda a, b: (max(count[a, b] - 0.75, 0) + 0.75 * kinds[a] * lower(b)) / total[a] if total[a] else lower(b)
         return [-sum(math.log(chance(a, b)) for a, b in text) / len(text) for text in pairs]
 
-    found = {r.doc_id: r for r in scoring.score(made).collect()}
+    found = {r.doc_id: r for r in scoring.score(made, part_chars=part_chars).collect()}
     fold = dict(made.select("doc_id", F.expr("pmod(xxhash64(text), 2)")).collect())
     for own in (0, 1):
         target, background = (losses([p for i, p in enumerate(pairs) if fold[i] != own and i % step == 0]) for step in (3, 1))
