@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starforge.model import DimensionSpec
-from starforge.operators import calendar, facts, joins, scd
+from starforge.model import ORDER_STAR, DimensionSpec
+from starforge.operators import calendar, facts, joins, scd, shaping
 from starforge.operators.surrogates import assign_surrogates
 from starforge.operators.versions import latest_by_key, latest_version_rows
 from starforge.sinks.csv import NotLatin1Error, read_latin1_csv, write_latin1_csv
@@ -328,3 +328,18 @@ def test_gold_load_keeps_unresolved_rows_aside(spark):
     assert [r["order_id"] for r in gold.fact_store.read().collect()] == [1]
     rejects = gold.store.read("fact_rejects").collect()
     assert [(r["order_id"], r["failed_dimensions"]) for r in rejects] == [(2, ["dim_clientes"])]
+
+
+def shuffles(df) -> int:
+    """Shuffles by key in the plan of ``df``."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_salted_join_shuffles_each_side_once(spark):
+    big = spark.range(200).selectExpr("if(id < 100, 1, id) AS k", "id AS v")
+    small = spark.range(200).selectExpr("id AS k", "id AS name")
+    hot = joins.hot_key_buckets(big, "k", rows_per_task=20)
+    with_hot = joins.lookup_join(big, small, "k", "k", hot=hot, broadcast_max_rows=0)
+    assert shuffles(with_hot.hint("merge")) <= 2
+    without = joins.lookup_join(big, small, "k", "k", hot=hot.limit(0), broadcast_max_rows=0)
+    assert "_salt" not in without._jdf.queryExecution().analyzed().toString()
