@@ -217,5 +217,5 @@ def land_database_tables(spark: SparkSession, raw_dir: str, out_dir: str | None
     snapshot per table.
     """
     raw = RawLayer(spark, raw_dir)
-    current = shaping.current_tables(raw)
+    current = shaping.current_tables(raw) | {"orders": shaping.current_orders(raw.oltp("orders"))}
     return land_snapshots(current, out_dir or scratch_path(spark, "raw"))

@@ -343,3 +343,14 @@ def test_salted_join_shuffles_each_side_once(spark):
     assert shuffles(with_hot.hint("merge")) <= 2
     without = joins.lookup_join(big, small, "k", "k", hot=hot.limit(0), broadcast_max_rows=0)
     assert "_salt" not in without._jdf.queryExecution().analyzed().toString()
+
+
+def test_latest_header_values_do_not_need_the_address(spark):
+    columns = "order_id long, order_date date, customer_id string, employee_id long, ship_via long, shipped_date date, freight double, ship_name string, landed_at timestamp"
+    at = dt.datetime(2024, 1, 1)
+    landed = [(1, None, "A", 1, 1, None, f, name, at) for f, name in ((1.0, "z"), (2.0, "a"), (2.0, None), (None, "z"))]
+    orders = spark.createDataFrame(landed, columns)
+    cut = shaping.header_columns(orders)
+    assert "ship_name" not in cut.columns
+    taken = shaping.HEADER_COLUMNS
+    assert shaping.current_orders(cut).select(*taken).collect() == shaping.current_orders(orders).select(*taken).collect()
