@@ -354,3 +354,22 @@ def test_latest_header_values_do_not_need_the_address(spark):
     assert "ship_name" not in cut.columns
     taken = shaping.HEADER_COLUMNS
     assert shaping.current_orders(cut).select(*taken).collect() == shaping.current_orders(orders).select(*taken).collect()
+
+
+def test_attributes_come_along_with_the_keys(spark):
+    dims, values = {}, {}
+    for i, dim in enumerate(ORDER_STAR.dimensions):
+        names = ", ".join(f"'{dim.name} {c}' AS {c}" for c in dim.attribute_names)
+        dims[dim.name] = spark.sql(
+            f"SELECT if(id = 2, null, id) AS {dim.natural_key}, id + {i} AS {dim.surrogate_key}, {names} FROM range(3)"
+        )
+        values[dim.natural_key] = f"if(id % 4 = 2, null, id % 4) AS {dim.natural_key}"
+    others = [f"id AS {c}" for c in ORDER_STAR.fact.silver_columns if c not in values]
+    fact = spark.range(8).selectExpr(*others, *values.values())
+    plain = facts.flatten_star(facts.resolve_keys(fact, dims), dims)
+    keyed = facts.resolve_keys(fact, dims, attributes=True)
+    flat = facts.flatten_star(keyed, dims)
+    assert flat.columns == plain.columns
+    assert sorted(map(str, flat.collect())) == sorted(map(str, plain.collect())) and flat.count() == 6
+    joins_in = lambda df: df._jdf.queryExecution().analyzed().toString().count("Join ")
+    assert joins_in(flat) == joins_in(keyed)
