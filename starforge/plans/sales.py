@@ -9,11 +9,12 @@ numbers of known ones and writes the fact with surrogate keys.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup_join
+from starforge.operators.joins import hot_key_buckets, lookup_join
 from starforge.operators.surrogates import assign_surrogates, max_surrogate_value
 from starforge.session import materialize, scratch_path
 from starforge.sinks.store import TableStore
@@ -89,16 +90,31 @@ SALES_STAR = KeyedStar(
 
 
 def packed(keys: tuple[str, ...]) -> Column:
-    """Natural keys as one value; NULLs in it equal each other."""
-    return F.struct(*keys)
+    """Natural keys as one value; NULLs in it equal each other when compared null-safely."""
+    return F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
 
 
 def wide_rows(tables: dict[str, DataFrame], tree: JoinTree) -> DataFrame:
-    """Header rows with their lines and the looked-up tables; what isn't found is NULL."""
-    headers, lines = tables[tree.headers], tables[tree.lines]
-    rows = headers.join(lines, headers[tree.header_key] == lines[tree.line_key], "left")
+    """Header rows with their lines and the looked-up tables; what isn't found is NULL.
+
+    What a header names is looked up once per header, before the lines are joined.
+    """
+    rows, lines, later = tables[tree.headers], tables[tree.lines], []
+
+    def look_up(rows: DataFrame, found: Lookup) -> DataFrame:
+        # Hot keys are counted on the table that names them, not on the joined rows.
+        source = next((tables[t] for t in (tree.headers, tree.lines) if found.on in tables[t].columns), rows)
+        members = tables[found.table].select(found.key, *found.columns)
+        return lookup_join(rows, members, found.on, found.key, hot=lambda: hot_key_buckets(source.select(found.on), found.on))
+
     for found in tree.lookups:
-        rows = lookup_join(rows, tables[found.table].select(found.key, *found.columns), found.on, found.key)
+        if found.on in rows.columns:
+            rows = look_up(rows, found)
+        else:
+            later.append(found)
+    rows = rows.join(lines, rows[tree.header_key] == lines[tree.line_key], "left")
+    for found in later:
+        rows = look_up(rows, found)
     return rows
 
 
@@ -130,7 +146,9 @@ def load_star(store: TableStore, tables: dict[str, DataFrame], star: KeyedStar)
     for dim in star.dimensions:
         members = load_members(store, wide, dim).select(packed(dim.natural_keys).alias("_member"), dim.surrogate_key)
         keyed = fact.withColumn("_packed", packed(dim.natural_keys))
-        fact = lookup_join(keyed, members, "_packed", "_member", null_safe=True).drop("_packed", "_member")
+        keys = wide.select(packed(dim.natural_keys).alias("_packed"))
+        hot = partial(hot_key_buckets, keys, "_packed")
+        fact = lookup_join(keyed, members, "_packed", "_member", null_safe=True, hot=hot).drop("_packed", "_member")
     store.write(star.fact, fact.select(*[c for c, _ in star.columns], *[d.surrogate_key for d in star.dimensions]))
     return store.read(star.fact)
 
