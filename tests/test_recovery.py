@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import joins
+from starforge.plans import warehouse
 from starforge.plans.sql import load
 from starforge.plans.warehouse import RefreshInterrupted, Warehouse
 from starforge.sinks.store import FactStore, TableStore
@@ -107,3 +108,38 @@ def test_paged_source_needs_its_first_page(spark, tmp_path):
 def test_headers_come_from_the_callers_function():
     reader = api.PagedJsonReader(api.RESPONSE_SCHEMA, {"url": "file:///none", "headers_from": "os:getcwd"})
     assert reader.headers() == os.getcwd()
+
+
+def test_export_is_grouped_before_it_carries_attributes(spark, sf001, tmp_path, monkeypatch):
+    raw = RawLayer(spark, sf001)
+    loaded = Warehouse(spark, str(tmp_path), ledger_base=raw.table("load_ledger"))
+    loaded.refresh(raw, raw.table("landed_files"))
+    key = "id_dim_funcionarios"
+
+    def moved(df):
+        """What each grouping of rows in the plan carries, as the plan prints it."""
+        return df._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")[1:]
+
+    small = loaded.flattened(group_by=key)
+    assert len(moved(small)) == 1 and "dim_clientes_company_name" in small.columns
+    assert "company_name" not in moved(small)[0].split("Relation")[0]
+    expected = sorted(map(str, small.collect()))
+    # Dimensions too large to broadcast move the rows themselves.
+    monkeypatch.setattr(warehouse, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setitem(joins.lookup_join.__kwdefaults__, "broadcast_max_rows", 0)
+    large = loaded.flattened(group_by=key)
+    assert not moved(large)
+    assert large.columns == small.columns and sorted(map(str, large.collect())) == expected
+    loaded.write_export()
+    assert sorted(map(str, loaded.export().collect())) == expected
+
+
+def test_more_columns_come_with_what_follows_from_a_key(spark, tmp_path):
+    fact = FactStore(TableStore(spark, str(tmp_path)), "f", "d", ["d", "k", "v"], {"k": ["v"]})
+    fact.follow({"k": spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")})
+    fact.load(spark.createDataFrame([(DAY, 1), (DAY, 2), (DAY, 3), (DAY, None), (DAY, None)], "d date, k int"))
+    names = spark.createDataFrame([(1, "one"), (3, "three"), (None, "unknown"), (4, "four")], "k int, name string")
+    found = fact.read({"k": names})
+    assert found.columns == ["d", "k", "v", "name"]
+    expected = [(1, "a", "one"), (2, "b", None), (3, None, "three"), (None, None, "unknown"), (None, None, "unknown")]
+    assert sorted((tuple(r)[1:] for r in found.collect()), key=str) == sorted(expected, key=str)
