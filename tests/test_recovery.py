@@ -143,3 +143,8 @@ def test_more_columns_come_with_what_follows_from_a_key(spark, tmp_path):
     assert found.columns == ["d", "k", "v", "name"]
     expected = [(1, "a", "one"), (2, "b", None), (3, None, "three"), (None, None, "unknown"), (None, None, "unknown")]
     assert sorted((tuple(r)[1:] for r in found.collect()), key=str) == sorted(expected, key=str)
+    values = fact.combinations("k")
+    assert sorted(map(tuple, values.collect()), key=str) == sorted([(1, "a"), (2, "b"), (3, None), (None, None)], key=str)
+    # Rows are reduced to single values below the lookup.
+    plan = values._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [i for i, line in enumerate(plan) if "Aggregate" in line] > [i for i, line in enumerate(plan) if "Join" in line]
