@@ -328,6 +328,18 @@ def test_gold_load_keeps_unresolved_rows_aside(spark):
     assert [r["order_id"] for r in gold.fact_store.read().collect()] == [1]
     rejects = gold.store.read("fact_rejects").collect()
     assert [(r["order_id"], r["failed_dimensions"]) for r in rejects] == [(2, ["dim_clientes"])]
+    # What follows from a product, its surrogate key included, is kept once per product; rows are moved for none of it
+    # unless it is wanted.
+    assert "id_dim_produto" not in gold.fact_store.stored_columns
+    for columns, joins in ((["order_date"], 0), (["order_id", "id_dim_clientes"], 0), (["id_dim_produto"], 1)):
+        rows = gold.fact_store.read(columns=columns)
+        assert rows.columns == columns and rows._jdf.queryExecution().optimizedPlan().toString().count("Join") == joins
+    # An unknown product is rejected with its supplier known.
+    other = fact.withColumn("product_id", F.lit(7).cast("long")).withColumn("customer_id", F.lit("C1"))
+    gold.load_fact(fact.where("order_id = 1").unionByName(other), dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc))
+    assert [(r["order_id"], r["product_id"]) for r in gold.fact_with_natural_keys().collect()] == [(1, 1)]
+    failed = gold.store.read("fact_rejects").where("product_id = 7").collect()
+    assert sorted((r["order_id"], r["failed_dimensions"]) for r in failed) == [(1, ["dim_produtos"]), (2, ["dim_produtos"])]
 
 
 def shuffles(df) -> int:
