@@ -385,3 +385,31 @@ def test_attributes_come_along_with_the_keys(spark):
     assert sorted(map(str, flat.collect())) == sorted(map(str, plain.collect())) and flat.count() == 6
     joins_in = lambda df: df._jdf.queryExecution().analyzed().toString().count("Join ")
     assert joins_in(flat) == joins_in(keyed)
+
+
+def test_what_follows_from_a_product_is_resolved_once_per_product(spark):
+    dims = {}
+    for i, dim in enumerate(ORDER_STAR.dimensions):
+        names = ", ".join(f"'{dim.name} {c}' AS {c}" for c in dim.attribute_names)
+        dims[dim.name] = spark.sql(f"SELECT if(id = 4, null, id) AS {dim.natural_key}, id + {i} AS {dim.surrogate_key}, {names} FROM range(5)")
+    follow = dict(ORDER_STAR.fact.followers)
+    following = {
+        "ship_via": spark.sql("SELECT if(id = 4, null, id) AS ship_via, if(id > 2, null, id) AS shipper_id FROM range(5)"),
+        # Product 3 has a supplier that no dimension knows.
+        "product_id": spark.sql(
+            "SELECT if(id = 4, null, id) AS product_id, if(id = 3, 9, null) AS supplier_id, id % 2 AS category_id, "
+            "int(id) AS units_in_stock, int(null) AS units_on_order FROM range(5)"
+        ),
+    }
+    own = [c for c in ORDER_STAR.fact.source_columns if c not in {x for columns in follow.values() for x in columns}]
+    keys = {"ship_via", *ORDER_STAR.fact.natural_keys}
+    rows = spark.range(20).selectExpr(*[f"if(id % 5 = 4, null, id % 5) AS {c}" if c in keys else f"id AS {c}" for c in own])
+    whole = shaping.with_following(rows, following)
+    assert set(ORDER_STAR.fact.silver_columns) <= set(whole.columns) and whole.count() == 20
+    for attributes in (False, True):
+        plain = facts.resolve_keys(whole, dims, attributes=attributes)
+        keyed = facts.resolve_keys(rows, dims, attributes=attributes, following=following)
+        assert set(keyed.columns) == set(plain.columns)
+        assert sorted(map(str, keyed.select(*plain.columns).collect())) == sorted(map(str, plain.collect())) and keyed.count() == 16
+        # Customer, employee, carrier and product: suppliers and categories come with the product.
+        assert keyed._jdf.queryExecution().analyzed().toString().count("Join ") == 4
