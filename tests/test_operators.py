@@ -413,3 +413,24 @@ def test_what_follows_from_a_product_is_resolved_once_per_product(spark):
         assert sorted(map(str, keyed.select(*plain.columns).collect())) == sorted(map(str, plain.collect())) and keyed.count() == 16
         # Customer, employee, carrier and product: suppliers and categories come with the product.
         assert keyed._jdf.queryExecution().analyzed().toString().count("Join ") == 4
+
+
+def test_rejected_rows_get_what_follows_from_their_product(spark, tmp_path):
+    from starforge.plans.gold import Gold
+
+    gold, members = Gold(spark, str(tmp_path)), {}
+    for dim in ORDER_STAR.dimensions:
+        members[dim.name] = spark.range(1).selectExpr(f"id AS {dim.natural_key}", *[f"string(null) AS {c}" for c in dim.attribute_names])
+    gold.load_dimensions(members)
+    following = {
+        "ship_via": spark.sql("SELECT 0L AS ship_via, 0L AS shipper_id"),
+        "product_id": spark.sql("SELECT id AS product_id, id * 5 AS supplier_id, 0L AS category_id, 7 AS units_in_stock, 8 AS units_on_order FROM range(2)"),
+    }
+    rows = spark.range(4).selectExpr(
+        "id AS order_id", "date'2020-01-01' AS order_date", "id DIV 3 AS customer_id", "0L AS employee_id", "0L AS ship_via", "id % 2 AS product_id",
+        "date(null) AS shipped_date", "1.5 AS freight", "2.5 AS unit_price", "1 AS quantity", "float(0) AS discount",
+    )
+    gold.load_fact(rows, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), following=following)
+    assert sorted(r["order_id"] for r in gold.fact_store.read().collect()) == [0, 2]
+    kept = gold.store.read("fact_rejects").select("order_id", "supplier_id", "units_in_stock", "failed_dimensions").collect()
+    assert sorted(map(tuple, kept)) == [(1, 5, 7, ["dim_produtos", "dim_fornecedores"]), (3, 5, 7, ["dim_clientes", "dim_produtos", "dim_fornecedores"])]
